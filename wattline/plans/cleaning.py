@@ -195,18 +195,3 @@ def _audit_sql() -> str:
 
 
 CLEANING_AUDIT_SQL = _audit_sql()
-
-NORMALISE_READINGS_SQL = (
-    "SELECT reading_id, coalesce(device_id, 'ENERGY_NODE_01') AS device_id, "
-    "CASE WHEN \"timestamp\" IS NOT NULL AND \"timestamp\" <> '' THEN \"timestamp\" END AS \"timestamp\", "
-    'voltage, "current", power_factor, frequency, '
-    "CASE WHEN rejected THEN NULL WHEN active_power IS NULL OR active_power = 0 THEN voltage * \"current\" * power_factor "
-    "ELSE active_power END AS active_power, "
-    "CASE WHEN rejected THEN NULL WHEN energy IS NOT NULL THEN energy "
-    "WHEN active_power IS NULL OR active_power = 0 THEN voltage * \"current\" * power_factor * 1e0 / 1e3 "
-    "ELSE active_power * 1e0 / 1e3 END AS energy, rejected FROM ("
-    "SELECT reading_id, device_id, \"timestamp\", "
-    + ", ".join(f"{sq.nan_null(sq.q(c))} AS {sq.q(c)}" for c in sq.MEAS)
-    + ", (" + " OR ".join(f"{sq.nan_null(sq.q(c))} IS NULL" for c in ("voltage", "current", "power_factor", "frequency"))
-    + ") AS rejected FROM meter_readings)"
-)
