@@ -63,3 +63,48 @@ ANOMALY_RATE_BY_DEVICE_SQL = (
     "count(anomaly_status) AS scored, count(*) FILTER (WHERE anomaly_status = 'ANOMALY') AS anomalies "
     "FROM stored_readings GROUP BY ALL)"
 )
+
+
+def store_reset(spark: SparkSession, root: str, actions: tuple[str, ...] = ("create", "clear")) -> DataFrame:
+    """Run store actions in order on a store holding the stored readings; one row per action."""
+    from wattline.session import output_dir
+    from wattline.sources.store import ReadingsStore
+
+    st = ReadingsStore(spark, output_dir(spark, "store"))
+    st.create()
+    st.load(_stored(spark, root))
+    rows = []
+    for action in actions:
+        if action not in ("create", "clear"):
+            raise ValueError(f"unknown store action {action!r}")
+        before, removed, after = st.create() if action == "create" else st.clear()
+        rows.append((action, before, removed, after))
+    return spark.createDataFrame(rows, "action string, rows_before long, rows_removed long, rows_after long")
+
+
+def store_readings_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Append the cleaned readings to a new readings store; returns the appended rows."""
+    from wattline.session import output_dir
+    from wattline.sources.store import STORED_COLUMNS, ReadingsStore
+
+    processed = readers.read_processed(spark, readers.table_path(root, "processed_readings"))
+    return ReadingsStore(spark, output_dir(spark, "store")).append(processed).select(*STORED_COLUMNS)
+
+
+def write_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the cleaned readings to a folder twice (replacing), then read them back."""
+    from wattline.session import output_dir
+
+    processed = readers.read_processed(spark, readers.table_path(root, "processed_readings"))
+    target = output_dir(spark, "readings")
+    for _ in range(2):
+        processed.write.mode("overwrite").parquet(target)
+    return readers.read_processed(spark, target)
+
+
+def read_clean_readings(spark: SparkSession, root: str) -> DataFrame:
+    return readers.read_clean_readings(spark, readers.table_path(root, "processed_readings"))
+
+
+WRITE_READINGS_SQL = "SELECT * FROM processed_readings"
+READ_CLEAN_READINGS_SQL = "SELECT * FROM processed_readings"

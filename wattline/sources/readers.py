@@ -112,7 +112,15 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker messages as a stream from a folder (or file) of Parquet files."""
+    """Broker messages as a stream from a folder of Parquet files, or from one file.
+
+    The file source lists folders or globs; a single file is read through a
+    glob that matches only itself.
+    """
+    import os
+
+    if os.path.isfile(path):
+        path = path[:-1] + "[" + path[-1] + "]"
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
