@@ -34,9 +34,17 @@ def parse_payloads(messages: DataFrame, payload: str = "payload", received_at: s
 
     Other input columns (except the payload and topic) are kept. The body is
     parsed once into a VARIANT; every rule reads that value.
+
+    Each stage's result comes out of a one-element ``explode``: the optimizer
+    cannot substitute a generator's output into later filters or projections, so
+    a filter on ``accepted`` does not re-parse the body once per rule.
     """
     keep = [c for c in messages.columns if c not in (payload, "topic")]
-    parsed = messages.select(*keep, F.try_parse_json(F.col(payload)).alias("_v"))
+    # Valid JSON is an object exactly when its first non-blank character is '{'.
+    is_object = F.col(payload).rlike(r"\A\s*\{")
+    parsed = messages.select(
+        *keep, F.explode(F.array(F.struct(F.try_parse_json(F.col(payload)).alias("v"), is_object.alias("o")))).alias("_p")
+    ).select(*keep, F.col("_p.v").alias("_v"), F.col("_p.o").alias("_o"))
     v = F.col("_v")
 
     def present(name: str) -> Column:
@@ -62,14 +70,12 @@ def parse_payloads(messages: DataFrame, payload: str = "payload", received_at: s
         bad_optional = bad_optional | (present(name) & ~json_null(name) & number(name).isNull())
     reason = (
         F.when(v.isNull(), F.lit("invalid_json"))
-        .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
+        .when(~F.col("_o"), F.lit("not_object"))
         .when(missing, F.lit("missing_fields"))
         .when(non_numeric, F.lit("non_numeric"))
         .when(out_of_range, F.lit("out_of_range"))
         .when(bad_optional, F.lit("bad_optional"))
     )
-    judged = parsed.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
     volt, cur, pf, freq = (number(n) for n in REQUIRED)
     power = F.coalesce(number("active_power"), volt * cur * pf)
     energy = F.coalesce(number("energy"), power * F.lit(settings.interval_hours) / F.lit(1000.0))
@@ -79,7 +85,14 @@ def parse_payloads(messages: DataFrame, payload: str = "payload", received_at: s
         "voltage": volt, "current": cur, "power_factor": pf, "frequency": freq,
         "active_power": power, "energy": energy, "mode": F.lit("MQTT"),
     }
-    return judged.select(*keep, ok.alias("accepted"), "reject_reason", *[F.when(ok, c).alias(k) for k, c in fields.items()])
+    judged = parsed.select(
+        *keep, F.explode(F.array(F.struct(reason.alias("reject_reason"), *[c.alias(k) for k, c in fields.items()]))).alias("_j")
+    )
+    ok = F.col("_j.reject_reason").isNull()
+    return judged.select(
+        *keep, ok.alias("accepted"), F.col("_j.reject_reason").alias("reject_reason"),
+        *[F.when(ok, F.col(f"_j.{k}")).alias(k) for k in fields],
+    )
 
 
 def accepted_readings(messages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
