@@ -103,13 +103,16 @@ def fill_linear(positioned: DataFrame, by: Sequence[str], columns: Sequence[str]
 
     A null at position p between known values at i < p < j becomes
     v_i + (v_j - v_i) * (p - i) / (j - i). A column null throughout a series stays
-    null. Known values are never changed. Expects ``_pos`` and the ``_bucket``
-    column left by ``with_positions(keep_bucket=True)``.
+    null. Known values are never changed. Expects one row per (series, ts), and
+    the ``_pos`` and ``_bucket`` columns left by ``with_positions(keep_bucket=True)``.
     """
     by = list(by)
     keys = [*by, BUCKET]
-    w_up = Window.partitionBy(*keys).orderBy(POS).rowsBetween(Window.unboundedPreceding, 0)
-    w_down = Window.partitionBy(*keys).orderBy(F.col(POS).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # The series holds one row per instant, so within a (series, day) bucket the
+    # order by ``ts`` is the order by position; it is also the order the
+    # positions were numbered in, so the forward window reuses that sort.
+    w_up = Window.partitionBy(*keys).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
+    w_down = Window.partitionBy(*keys).orderBy(F.col(ts).desc()).rowsBetween(Window.unboundedPreceding, 0)
 
     up_cols, down_cols, summary_aggs = [], [], []
     for c in columns:
