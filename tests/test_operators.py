@@ -228,3 +228,26 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     a = cleaning.clean_readings(raw).toPandas().sort_values(["device_id", "timestamp"]).reset_index(drop=True)
     b = cleaning.clean_readings(raw.repartition(7, "reading_id")).toPandas().sort_values(["device_id", "timestamp"]).reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_sample_is_exact_size_distinct_and_stable(spark, data_dir):
+    from wattline.sources.readers import read_processed
+
+    df = read_processed(spark, f"{data_dir}/sf0.001/processed_readings.parquet")
+    a = selection.sample_readings(df, 100, 42).toPandas()
+    b = selection.sample_readings(df.repartition(5), 100, 42).toPandas()
+    assert len(a) == 100 and a.seq.is_unique and set(a.seq) == set(b.seq)
+    assert set(selection.sample_readings(df, 100, 7).toPandas().seq) != set(a.seq)
+    assert selection.sample_readings(df, 10**6, 42).count() == df.count()
+
+
+def test_dates_range_includes_the_whole_end_day(spark):
+    rows = [reading(i + 1, "EM-1", T0 + timedelta(hours=6 * i), 100.0) for i in range(12)]
+    df = processed(spark, rows)
+    got = selection.readings_on_dates(df, "2025-01-02", "2025-01-02").count()
+    assert got == 4 and selection.readings_on_dates(df, "2025-01-03", "2025-01-02").count() == 0
+
+
+def test_latest_reading_breaks_time_ties_by_seq(spark):
+    df = processed(spark, [reading(5, "EM-1", T0, 1.0), reading(9, "EM-1", T0, 2.0), reading(7, "EM-1", T0 - timedelta(hours=1), 3.0)])
+    assert selection.latest_reading(df).first().seq == 9

@@ -75,3 +75,16 @@ def test_live_monitor_state_equals_batch(spark, messages, tmp_path):
     assert len(m) == len(want) == len(got)
     assert (m.n_readings_x == m.n_readings_y).all() and ((m.energy_kwh_x - m.energy_kwh_y).abs() < 1e-9).all()
     assert (m.last_received_at_x == m.last_received_at_y).all() and (m.n_readings_x <= 5).all()
+
+
+def test_stream_scores_equal_batch_labels(spark, messages, data_dir, tmp_path):
+    from wattline.operators import anomaly
+
+    processed = readers.read_processed(spark, os.path.join(data_dir, "sf0.001", "processed_readings.parquet"))
+    detector = anomaly.fit_isolation_forest(processed, n_estimators=20)
+    out = _run_in_two_halves(spark, messages, tmp_path, lambda s, o: jobs.score_stream(s, detector, o))
+    got = spark.read.parquet(f"{out}/scored").select("message_id", "received_at", "anomaly_score", "anomaly_status")
+    batch = detector.label(payloads.accepted_readings(spark.createDataFrame(messages, readers.MESSAGE_SCHEMA)))
+    want = batch.select("message_id", "received_at", "anomaly_score", "anomaly_status")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
