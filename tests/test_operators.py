@@ -251,3 +251,14 @@ def test_dates_range_includes_the_whole_end_day(spark):
 def test_latest_reading_breaks_time_ties_by_seq(spark):
     df = processed(spark, [reading(5, "EM-1", T0, 1.0), reading(9, "EM-1", T0, 2.0), reading(7, "EM-1", T0 - timedelta(hours=1), 3.0)])
     assert selection.latest_reading(df).first().seq == 9
+
+
+def test_interval_gaps_across_chunks(spark):
+    hours = [0, 1, 2, 5, 6, 7, 8, 20, 21, 22, 23, 24, 30]
+    rows = [reading(i + 1, "EM-1", T0 + timedelta(hours=h), 100.0) for i, h in enumerate(hours)]
+    rows.append(reading(99, "EM-2", T0, 1.0))
+    got = {r.device_id: r for r in profiling.interval_gaps(processed(spark, rows), chunk_rows=4).collect()}
+    one = got["EM-1"]
+    assert one.n_readings == 13 and one.n_gaps == 3
+    assert one.missing_intervals == 2 + 11 + 5 and one.longest_gap_intervals == 11
+    assert got["EM-2"].n_gaps == 0 and got["EM-2"].missing_intervals == 0.0

@@ -133,3 +133,24 @@ def physics_residual(readings: DataFrame) -> DataFrame:
         F.max(F.abs(residual)).alias("max_abs_residual"),
         F.avg(residual).alias("mean_residual"),
     )
+
+
+def interval_gaps(df: DataFrame, interval_minutes: int = 60, chunk_rows: int = 16384) -> DataFrame:
+    """Per meter: readings, gaps between consecutive readings longer than one interval,
+    intervals missing in total, and the longest gap in missing intervals.
+
+    The previous reading per meter comes from the chunked look-back window, so a
+    long series is never handled by one task.
+    """
+    from wattline.functions.series import POS, lookback_windows, with_positions
+
+    positioned = with_positions(df.select("device_id", "timestamp", "seq"), ["device_id"], "timestamp", ["seq"])
+    prev = lookback_windows(positioned, ["device_id"], 1, lambda w: {"_prev": F.lag("timestamp", 1).over(w)}, chunk_rows)
+    step_min = (F.unix_timestamp(F.col("timestamp").cast("timestamp")) - F.unix_timestamp(F.col("_prev").cast("timestamp"))) / F.lit(60.0)
+    missing = F.when(step_min > F.lit(float(interval_minutes)), step_min / F.lit(float(interval_minutes)) - F.lit(1.0))
+    return prev.drop(POS).groupBy("device_id").agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.count(missing).alias("n_gaps"),
+        F.coalesce(F.sum(missing), F.lit(0.0)).alias("missing_intervals"),
+        F.coalesce(F.max(missing), F.lit(0.0)).alias("longest_gap_intervals"),
+    )

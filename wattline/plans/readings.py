@@ -56,6 +56,18 @@ def fleet_load_quantiles_approx(spark: SparkSession, root: str, accuracy: int =
     return agg.select(F.col("hour").cast("int"), "n", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"), F.col("p")[2].alias("p99"))
 
 
+def interval_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing sampling intervals per meter in the cleaned hourly series."""
+    return profiling.interval_gaps(_processed(spark, root))
+
+
+INTERVAL_GAPS_SQL = (
+    "SELECT device_id, count(*) AS n_readings, count(m) AS n_gaps, coalesce(sum(m), 0e0) AS missing_intervals, "
+    "coalesce(max(m), 0e0) AS longest_gap_intervals FROM (SELECT device_id, CASE WHEN step > 60 THEN step / 60e0 - 1 END AS m "
+    "FROM (SELECT device_id, (epoch(\"timestamp\") - epoch(lag(\"timestamp\") OVER (PARTITION BY device_id "
+    "ORDER BY \"timestamp\", seq))) / 60e0 AS step FROM processed_readings)) GROUP BY device_id"
+)
+
 READINGS_ON_DATES_SQL = (
     "SELECT * FROM processed_readings WHERE \"timestamp\" >= TIMESTAMP '2024-10-01 00:00:00' "
     "AND \"timestamp\" < TIMESTAMP '2025-04-01 00:00:00'"
