@@ -34,8 +34,15 @@ def training_frame(spark: SparkSession, root: str) -> DataFrame:
     return ops.training_frame(_processed(spark, root))
 
 
-def prediction_features(spark: SparkSession, root: str) -> DataFrame:
-    return ops.prediction_features(_processed(spark, root))
+def prediction_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Features for the hour after each meter's last reading; meters with too
+    little history are written to ``out/skipped`` instead of failing the run."""
+    from wattline.session import output_dir
+
+    readings = _processed(spark, root)
+    out = out or output_dir(spark, "prediction-features")
+    ops.short_history_devices(readings).write.mode("overwrite").parquet(f"{out}/skipped")
+    return ops.prediction_features(readings)
 
 
 def chronological_split(spark: SparkSession, root: str, split_date: str = "2025-09-01", test_fraction: float = 0.2) -> DataFrame:

@@ -65,8 +65,12 @@ def metrics_long(spark: SparkSession, root: str, model) -> DataFrame:
     return evaluation.metrics_long(baseline_comparison(spark, root, model))
 
 
-def next_interval(spark: SparkSession, root: str, model) -> DataFrame:
-    return forecast.next_interval(_processed(spark, root), model)
+def next_interval(spark: SparkSession, root: str, model, out: str | None = None) -> DataFrame:
+    """Next-hour power and energy per meter; meters with too little history go to ``out/skipped``."""
+    readings = _processed(spark, root)
+    out = out or output_dir(spark, "next-interval")
+    feat.short_history_devices(readings).write.mode("overwrite").parquet(f"{out}/skipped")
+    return forecast.next_interval(readings, model)
 
 
 def recursive_forecast(spark: SparkSession, root: str, model, horizon: int = 48) -> DataFrame:
