@@ -40,8 +40,11 @@ def test_job_plan_is_jvm_only_and_partitioned(spark, data_dir, name):
 
 
 def test_date_range_reaches_the_scan(spark, data_dir):
+    import re
+
     plan = _plan(readings.readings_on_dates(spark, os.path.join(data_dir, "sf0.001")))
-    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp" in plan
+    pushed = re.search(r"PushedFilters: \[(.*)", plan)
+    assert pushed and "GreaterThanOrEqual(timestamp" in pushed.group(1) and "LessThan(timestamp" in pushed.group(1), plan
 
 
 def test_per_meter_top_k_limits_before_the_shuffle(spark, data_dir):
