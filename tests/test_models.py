@@ -13,7 +13,9 @@ from wattline.sources.readers import read_processed
 
 @pytest.fixture(scope="module")
 def readings(spark, data_dir):
-    return read_processed(spark, os.path.join(data_dir, "sf0.001", "processed_readings.parquet")).persist()
+    frame = read_processed(spark, os.path.join(data_dir, "sf0.001", "processed_readings.parquet")).persist()
+    yield frame
+    frame.unpersist(blocking=True)
 
 
 @pytest.fixture(scope="module")

@@ -262,3 +262,17 @@ def test_interval_gaps_across_chunks(spark):
     assert one.n_readings == 13 and one.n_gaps == 3
     assert one.missing_intervals == 2 + 11 + 5 and one.longest_gap_intervals == 11
     assert got["EM-2"].n_gaps == 0 and got["EM-2"].missing_intervals == 0.0
+
+
+def test_correlation_of_constant_and_short_series_is_null(spark):
+    rows = [("a", 1.0, 2.0, 5.0), ("a", 2.0, 4.0, 5.0), ("a", 3.0, 6.0, 5.0), ("a", 9.0, None, 5.0), ("b", 1.0, 1.0, 1.0)]
+    df = spark.createDataFrame(rows, "device_id string, x double, y double, z double")
+    found = {(r.device_id, r.column_a, r.column_b): r["corr"] for r in profiling.correlation_matrix(df, ("x", "y", "z")).collect()}
+    assert abs(found.pop(("a", "x", "y")) - 1) < 1e-12
+    assert len(found) == 5 and set(found.values()) == {None}
+
+
+def test_no_candidate_models_is_an_error(spark):
+    none = spark.createDataFrame([], "model string, candidate_order int, rmse double")
+    with pytest.raises(Exception, match="no candidates"):
+        evaluation.select_best_model(none).collect()

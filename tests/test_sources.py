@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.plans import cleaning, validation
 from wattline.sources import readers
 from wattline.sources.store import ReadingsStore
 
@@ -60,3 +61,37 @@ def test_store_create_keeps_rows_clear_empties_append_is_all_or_nothing(spark, d
     assert store.count() == n + 20
     assert store.clear() == (n + 20, n + 20, 0) and store.count() == 0
     assert store.read().columns == readers.STORED_SCHEMA.fieldNames()
+
+
+def test_store_with_a_stray_folder_raises_and_keeps_every_row(spark, data_dir, tmp_path):
+    store = ReadingsStore(spark, str(tmp_path / "store"))
+    store.load(readers.read_stored(spark, os.path.join(data_dir, "sf0.001", "stored_readings.parquet")))
+    n = store.count()
+    stray = tmp_path / "store" / "not-a-partition"
+    stray.mkdir()
+    (stray / "part-0.parquet").write_bytes(next((tmp_path / "store").glob("reading_date=*/*.parquet")).read_bytes())
+    files = sorted((tmp_path / "store").glob("reading_date=*/*.parquet"))
+    processed = readers.read_processed(spark, os.path.join(data_dir, "sf0.001", "processed_readings.parquet"))
+    with pytest.raises(Exception):
+        store.append(processed.limit(5))
+    with pytest.raises(Exception):
+        store.create()
+    assert sorted((tmp_path / "store").glob("reading_date=*/*.parquet")) == files
+    (stray / "part-0.parquet").unlink()
+    stray.rmdir()
+    assert store.count() == n
+
+
+@pytest.mark.parametrize("fault", ["missing", "non_numeric"])
+def test_invalid_delivery_is_refused_and_earlier_output_stays(spark, data_dir, tmp_path, fault):
+    good = os.path.join(data_dir, "sf0.001", "meter_readings.parquet")
+    out, root = str(tmp_path / "out"), tmp_path / fault
+    n = cleaning.preprocess(spark, good, out).count()
+    delivery = spark.read.parquet(good)
+    broken = delivery.drop("voltage") if fault == "missing" else delivery.withColumn("voltage", F.lit("abc"))
+    broken.write.parquet(str(root / "meter_readings.parquet"))
+    assert [tuple(r) for r in validation.validate_schema(spark, str(root)).collect()] == [("voltage", fault)]
+    assert validation.validation_report(spark, str(root)).where("valid").count() == 0
+    with pytest.raises(ValueError, match="voltage"):
+        cleaning.preprocess(spark, str(root / "meter_readings.parquet"), out)
+    assert spark.read.parquet(out + "/readings").count() == n > 0

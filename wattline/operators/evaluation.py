@@ -61,14 +61,17 @@ def regression_metrics(pred: DataFrame, by: Sequence[str] = ("device_id",), actu
 
 
 def select_best_model(scored: DataFrame, metric: str = "rmse", order_col: str = "candidate_order") -> DataFrame:
-    """The best candidate by ``metric`` (lowest, or highest for r2); ties to the earlier candidate.
+    """The best candidate by ``metric`` (lowest, or highest for r2); ties to the earlier candidate; no candidates is an error.
 
     ``scored`` holds one row per candidate: ``model``, ``order_col`` and the metric.
     """
     if metric not in LOWER_IS_BETTER:
         raise ValueError(f"unknown metric {metric!r}")
-    key = F.col(metric).asc_nulls_last() if LOWER_IS_BETTER[metric] else F.col(metric).desc_nulls_last()
-    return scored.orderBy(key, F.col(order_col)).limit(1).select("model", F.lit(metric).alias("metric"), F.col(metric).alias("value"))
+    rank = F.col(metric) if LOWER_IS_BETTER[metric] else -F.col(metric)
+    best = F.min(F.struct(rank.isNull().alias("unscored"), rank.alias("rank"), F.col(order_col).alias("order"), F.col("model"), F.col(metric).alias("value")))
+    found = scored.agg(best.alias("best"), F.count(F.lit(1)).alias("candidates"))
+    model = F.when(F.col("candidates") == 0, F.raise_error(F.lit("no candidates to choose from"))).otherwise(F.col("best.model"))
+    return found.select(model.alias("model"), F.lit(metric).alias("metric"), F.col("best.value").alias("value"))
 
 
 def compare_predictors(rows: DataFrame, predictors: dict[str, str], actual: str = "actual") -> DataFrame:

@@ -80,7 +80,13 @@ def correlation_matrix(df: DataFrame, columns: tuple[str, ...] = MEASUREMENTS) -
     side is constant there or fewer than two rows remain.
     """
     pairs = list(combinations(columns, 2))
-    aggs = [F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs]
+
+    def corr(a: str, b: str):
+        both = F.col(a).isNotNull() & F.col(b).isNotNull()
+        x, y = F.when(both, F.col(a)), F.when(both, F.col(b))
+        return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+
+    aggs = [corr(a, b).alias(f"{a}__{b}") for a, b in pairs]
     wide = df.groupBy("device_id").agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"),
@@ -88,7 +94,8 @@ def correlation_matrix(df: DataFrame, columns: tuple[str, ...] = MEASUREMENTS) -
         for a, b in pairs
     ])
     out = wide.select("device_id", F.explode(rows).alias("s")).select("device_id", "s.*")
-    return out.withColumn("corr", F.least(F.greatest(F.col("corr"), F.lit(-1.0)), F.lit(1.0)))
+    clamped = F.least(F.greatest(F.col("corr"), F.lit(-1.0)), F.lit(1.0))
+    return out.withColumn("corr", F.when(F.col("corr").isNotNull(), clamped))
 
 
 def histogram(df: DataFrame, column: str = "voltage", bins: int = 50) -> DataFrame:

@@ -87,19 +87,18 @@ def device_quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def preprocess(spark: SparkSession, raw_path: str, out_path: str, settings: Settings = DEFAULTS, fmt: str | None = None) -> DataFrame:
     """The batch preprocessing job.
 
-    Reads raw files with the declared schema, writes the validation report,
-    refuses the run (writing nothing more) when the schema is invalid, cleans
-    every meter, writes the cleaning audit, and writes the cleaned readings as a
+    Checks the columns and types of the files themselves and refuses the run,
+    writing nothing, when they are invalid. Otherwise writes the validation
+    report, cleans every meter, writes the cleaning audit, and writes the cleaned readings as a
     table partitioned by reading date, replacing any earlier output. Returns the
     cleaned table as written.
     """
-    raw = readers.read_raw_table(spark, raw_path, fmt)
-    valid = quality.schema_is_valid(raw)
-    parsed = readers.parse_raw(raw)
-    quality.validation_report(parsed, valid, settings).write.mode("overwrite").parquet(f"{out_path}/validation_report")
-    if not valid:
-        findings = quality.validate_schema(raw).collect()
+    delivery = readers.read_delivery(spark, raw_path, fmt)
+    findings = quality.validate_schema(delivery).collect()
+    if findings:
         raise ValueError(f"invalid readings input, run refused: {[tuple(r) for r in findings]}")
+    parsed = readers.parse_raw(readers.as_raw(delivery))
+    quality.validation_report(parsed, True, settings).write.mode("overwrite").parquet(f"{out_path}/validation_report")
     # The flagged frame feeds both the audit and the cleaned table; a reliable
     # checkpoint in the shared folder keeps it from being computed twice.
     flagged = ops.clean_with_flags(parsed, settings).checkpoint()
@@ -107,7 +106,7 @@ def preprocess(spark: SparkSession, raw_path: str, out_path: str, settings: Sett
     cleaned = flagged.where(~F.col("_incomplete")).select(*ops.READING_COLUMNS)
     (
         cleaned.withColumn("reading_date", F.to_date("timestamp"))
-        .repartition("reading_date")
+        .hint("rebalance", "reading_date")
         .write.mode("overwrite").partitionBy("reading_date").parquet(f"{out_path}/readings")
     )
     return spark.read.parquet(f"{out_path}/readings").select(*ops.READING_COLUMNS)

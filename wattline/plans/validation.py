@@ -14,7 +14,7 @@ def _paths(root: str) -> str:
 
 
 def validate_schema(spark: SparkSession, root: str) -> DataFrame:
-    return quality.validate_schema(readers.read_raw_table(spark, _paths(root)))
+    return quality.validate_schema(readers.read_delivery(spark, _paths(root)))
 
 
 def validate_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -34,8 +34,8 @@ def validate_power_equation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
-    raw = readers.read_raw_table(spark, _paths(root))
-    return quality.validation_report(readers.parse_raw(raw), quality.schema_is_valid(raw))
+    delivery = readers.read_delivery(spark, _paths(root))
+    return quality.validation_report(readers.parse_raw(readers.as_raw(delivery)), quality.schema_is_valid(delivery))
 
 
 def dataset_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,20 @@ def read_raw_table(spark: SparkSession, path: str, fmt: str | None = None) -> Da
     return _read(spark, path, RAW_SCHEMA, fmt)
 
 
+def read_delivery(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """A delivery with the columns and types of its own files, for checking them; CSV is all text."""
+    if _fmt(path, fmt) == "csv":
+        return spark.read.option("header", "true").csv(path)
+    return spark.read.format(_fmt(path, fmt)).load(path)
+
+
+def as_raw(delivery: DataFrame) -> DataFrame:
+    """A delivery in the layout of ``read_raw_table``; absent columns and text that is no number become null."""
+    return delivery.select(*[
+        (F.col(f.name).try_cast(f.dataType) if f.name in delivery.columns else F.lit(None).cast(f.dataType)).alias(f.name) for f in RAW_SCHEMA
+    ])
+
+
 def read_raw_readings(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Raw deliveries with ``timestamp`` parsed (null when unparseable) and NaN as null.
 

@@ -6,6 +6,7 @@ batch lands whole or not at all; the store never deduplicates.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +24,14 @@ class ReadingsStore:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
+        """Whether there is anything at the store's path; a path that cannot be listed or read raises."""
         try:
-            self.spark.read.schema(STORED_SCHEMA).parquet(self.path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+            self.spark.read.schema(STORED_SCHEMA).parquet(self.path)
+        except AnalysisException as fault:
+            if fault.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
+        return True
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(STORED_SCHEMA).parquet(self.path).select(*STORED_COLUMNS)
@@ -42,7 +46,7 @@ class ReadingsStore:
     def create(self) -> tuple[int, int, int]:
         """Create the store if absent; existing rows are kept. Returns (before, removed, after)."""
         if not self.exists():
-            self._write(self.spark.createDataFrame([], STORED_SCHEMA), "overwrite")
+            self._write(self.spark.createDataFrame([], STORED_SCHEMA), "ignore")
             return 0, 0, 0
         n = self.count()
         return n, 0, n
