@@ -191,9 +191,10 @@ def fit_class_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     units = Units({w: 2 + i for i, w in enumerate(words)}, {e: 2 + len(words) + i for i, e in enumerate(endings)})
     size = len(units)
 
-    pairs = texts.mapInArrow(_count_bigrams(units), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = texts.mapInArrow(_count_bigrams(units), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     bigrams = np.zeros(size * size)
-    bigrams[pairs["pair"].to_numpy(np.int64)] = pairs["n"]
+    bigrams[pairs["pair"].to_numpy()] = pairs["n"].to_numpy()
+    del pairs
     bigrams = bigrams.reshape(size, size)
     classes = exchange_clustering(bigrams)
     member = np.zeros((size, CLASSES))
@@ -215,7 +216,8 @@ def fit_class_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     for of, n, types in sizes:
         totals[of] = np.log10(n + 0.5 * (types + 1))
     totals[END] = 0.0  # its class has one member
-    common = {bytes(r.word): r.n for r in counts.where(F.col("n") >= COMMON_SHARE * train_tokens).collect()} if COMMON_SHARE * train_tokens > 1 else {}
+    often = counts.where(F.col("n") >= COMMON_SHARE * train_tokens).toArrow() if COMMON_SHARE * train_tokens > 1 else None
+    common = {} if often is None else dict(zip(often["word"].to_pylist(), often["n"].to_pylist(), strict=True))
     return ClassModel(counts, n_texts, train_tokens, train_types, units, classes, transitions, totals, common)
 
 

@@ -190,12 +190,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 12_000, co
         known.join(F.broadcast(ids), "doc_id")
         .select("toxic", "text")
         .mapInPandas(_encode, "toxic int, own array<int>, own_n array<int>, other array<int>, other_n array<int>")
-        .toPandas()
+        .toArrow()
+        .combine_chunks()
     )
-    if rows.empty:
+    if not rows.num_rows:
         return ToxicityModel(0.0, {})
-    pairs = lambda f, c: [(np.asarray(x, int), np.asarray(y, int)) for x, y in zip(rows[f], rows[c], strict=True)]
-    return fit_logistic((rows["toxic"] > 0).to_numpy(int), pairs("own", "own_n"), pairs("other", "other_n"), counterfactual_penalty)
+
+    def lists(name: str) -> list[np.ndarray]:
+        column = rows[name].combine_chunks()
+        ends = column.offsets.to_numpy()
+        return [column.values.to_numpy()[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    pairs = lambda features, counts: list(zip(lists(features), lists(counts), strict=True))
+    return fit_logistic((rows["toxic"].to_numpy() > 0).astype(int), pairs("own", "own_n"), pairs("other", "other_n"), counterfactual_penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
