@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bag_minhash, class_ngrams, content_sort, mixing, personal_data, piece_counts, secret_scan, toxicity, winnowing
+from wattline.llm import bag_minhash, class_ngrams, content_sort, mixing, personal_data, piece_counts, repeated_strings, secret_scan, toxicity, winnowing
 from wattline.llm.common import id_remainder, read_table
 
 TOXIC_FROM = 0.7
@@ -75,3 +75,10 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Find every document that shares ten words in a row with a benchmark item."""
     found = winnowing.contamination(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items", F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"), "contaminated")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Find the bytes of every document that strings from earlier documents cover."""
+    found = repeated_strings.repeated_strings(read_table(spark, root, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), "kept_sha256")
