@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import small_side, stage, text_rows
+from wattline.llm.common import stage, text_rows
 
 LENGTH = 50
 GRAM = 24
 COVERED, OPEN = 0, 1
 #: Rows that a task hands on together.
 BLOCK_ROWS = 200_000
+#: Up to so many intervals (about 35 bytes each) are sent to every executor; more are joined by a shuffle.
+BROADCAST_INTERVALS = 8_000_000
 NULL_ID = -(1 << 63)
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -201,7 +203,8 @@ def _settle(stretches: DataFrame) -> DataFrame:
 
 def _by_document(intervals: DataFrame) -> DataFrame:
     grouped = intervals.groupBy(F.col("doc_id").alias("of_id")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    return small_side(stage(grouped, "repeated-strings-by-document"))
+    grouped = stage(grouped, "repeated-strings-by-document")
+    return F.broadcast(grouped) if intervals.limit(BROADCAST_INTERVALS + 1).count() <= BROADCAST_INTERVALS else grouped
 
 
 def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
