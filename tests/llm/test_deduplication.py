@@ -94,6 +94,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert all(r.group_size == sizes[r.group_id] and r.kept == (r.doc_id == r.group_id) for r in got.values())
 
 
+def test_drifting_versions_stay_linked(spark):
+    """Each version differs from the one before by a word; far ones have little in common, yet share buckets by chance."""
+    rng = random.Random(11)
+    words, rows = _words(rng, 60), []
+    for i in range(80):
+        rows.append((i, " ".join(words)))
+        words = list(words)
+        words[(i * 7) % 60] = f"v{i}"
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.group_id for r in bag_minhash.near_duplicates(docs).collect()}
+    assert got == _brute_groups(rows, 0.8)
+    assert len(set(got.values())) < 5
+
+
 def test_components_of_long_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(500, i) for i in range(400, 480)] + [(1000, 1001), (1001, 1000), (7, 7)]
     found = {r.id: r.component for r in components.connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}

@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5
 #: Members of one group that a task compares with the group's leader before another task takes over.
 MEMBERS_PER_TASK = 2_000
+#: Shingles of the texts in one block; a task holds two blocks of a bucket at a time.
+SHINGLES_PER_PART = 500_000
 #: Shingles that are hashed into signatures together.
 SHINGLES_PER_BLOCK = 100_000
 REMEMBERED_WORDS = 500_000
@@ -125,11 +127,11 @@ def _band_hashes(times: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Id, hash of the whole bag and band hashes of every text that has words."""
+    """Id, hash of the whole bag, its size and the band hashes of every text that has words."""
 
     def finish(ids, bags):
         content = [xxhash.xxh3_128_hexdigest(h.tobytes() + c.astype(np.int64).tobytes()) for h, c in bags]
-        return pd.DataFrame({"id": ids, "content": content, "bands": list(_band_hashes(signatures(bags)))})
+        return pd.DataFrame({"id": ids, "content": content, "shingles": [int(c.sum()) for _, c in bags], "bands": list(_band_hashes(signatures(bags)))})
 
     for batch in batches:
         ids, bags, n = [], [], 0
@@ -175,51 +177,111 @@ def _verified(texts: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame
     return dealt.select("leader", "id", "text").mapInPandas(_compare(threshold), "leader bigint, id bigint")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def linked_texts(bags: list[tuple[np.ndarray, np.ndarray]], asking: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    """Positions (a, b) of similar bags, ``a`` being one of those ``asking``; all comparisons of one bag run at once."""
+    sizes = np.array([len(h) for h, _ in bags])
+    total = np.array([c.sum() for _, c in bags])
+    owner = np.repeat(np.arange(len(bags)), sizes)
+    count = np.concatenate([c for _, c in bags])
+    _, shingle = np.unique(np.concatenate([h for h, _ in bags]), return_inverse=True)
+    order = np.argsort(shingle, kind="stable")
+    first = np.searchsorted(shingle[order], np.arange(shingle.max() + 2))
+    ends, links = np.cumsum(sizes), []
+    for a in np.flatnonzero(asking):
+        own = slice(ends[a] - sizes[a], ends[a])
+        begin, n = first[shingle[own]], np.diff(first)[shingle[own]]
+        at = order[np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)]
+        shared = np.bincount(owner[at], np.minimum(count[at], np.repeat(count[own], n)), len(bags))
+        links += [(int(a), int(b)) for b in np.flatnonzero(shared >= threshold * (total[a] + total - shared)) if b != a]
+    return links
+
+
+def _compare_blocks(threshold: float):
+    """Compare the texts of each pair of blocks, whose rows follow one another."""
+
+    def links(ids, groups, bags, asking):
+        found = linked_texts(bags, np.array(asking), threshold) if any(asking) else []
+        # One link for each text and group joins them as well as all do.
+        once = {(ids[a], groups[b]): ids[b] for a, b in found if groups[a] != groups[b]}
+        return pd.DataFrame([(a, b) for (a, _), b in once.items()], columns=["a", "b"])
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, rows = None, ([], [], [], [])
+        for batch in batches:
+            for bucket, low, high, doc_id, group, asks, text in batch.itertuples(index=False, name=None):
+                if (bucket, low, high) != place:
+                    if rows[0]:
+                        yield links(*rows)
+                    place, rows = (bucket, low, high), ([], [], [], [])
+                for column, value in zip(rows, (doc_id, group, shingle_bag(text), asks), strict=True):
+                    column.append(value)
+        if rows[0]:
+            yield links(*rows)
+
+    return compare
+
+
+def _remaining_links(texts: DataFrame, shared: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) between texts of one bucket that are in different groups so far.
+
+    Texts outside the largest group of a bucket are compared with everything in it. A
+    large bucket is cut into blocks, and each pair of blocks is a task of its own.
+    """
+    placed = shared.join(components, "id", "left").select("bucket", "id", "shingles", F.coalesce("component", "id").alias("component"))
+    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"), F.sum("shingles").alias("shingles"))
+    buckets = parts.groupBy("bucket").agg(
+        F.max(F.struct("members", "component"))["component"].alias("home"),
+        F.ceil(F.sum("shingles") / SHINGLES_PER_PART).alias("blocks"),
+        F.count(F.lit(1)).alias("parts"),
+    )
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    dealt = placed.join(buckets.where("parts > 1"), "bucket").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    places = stage(
+        dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", (F.col("component") != F.col("home")).alias("asks")),
+        "near-duplicate-places",
+    )
+    rows = texts.join(small_side(places), texts["doc_id"] == places["id"]).select("bucket", "low", "high", "id", "component", "asks", "text")
+    sorted_rows = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return stage(sorted_rows.mapInPandas(_compare_blocks(threshold), "a bigint, b bigint"), "near-duplicate-links")
+
+
+def _groups_in_buckets(texts: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """Groups (id, component) of similar texts among those that share buckets (bucket, id, shingles, centrality)."""
+    leaders = shared.groupBy("bucket").agg(F.max(F.struct("centrality", (-F.col("id")).alias("minus_id"), "shingles")).alias("top"))
+    leaders = leaders.select("bucket", (-F.col("top.minus_id")).alias("leader"), F.col("top.shingles").alias("most"))
+    # The smaller bag's share of the larger one bounds their similarity.
+    alike = F.least("shingles", "most") >= threshold * F.greatest("shingles", "most")
+    pairs = shared.join(leaders, "bucket").where((F.col("id") != F.col("leader")) & alike).select("leader", "id").distinct()
+    links = stage(_verified(texts, stage(pairs, "near-duplicate-pairs"), threshold), "near-duplicate-links")
+    components = stage(connected_components(links), "near-duplicate-components")
+    more = _remaining_links(texts, shared, components, threshold)
+    return components if more.isEmpty() else stage(connected_components(components.union(more)), "near-duplicate-components")
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of texts linked by a weighted Jaccard similarity of ``threshold`` or more.
 
     Returns one row per id: doc_id, group_id (smallest id of the group), group_size
     and kept (true for that smallest id). Ids are integers; rows with a null id are
     left out and rows that repeat an id count once. Texts with equal bags are one
-    node. In every bucket of texts that agree on a band the most central text, the
-    one with most company in its buckets, leads and is compared with all others, so
-    a bucket costs as many comparisons as it has texts. Texts that did not join their
-    leader's group elect another leader in the next of ``rounds``. Null, empty and
-    wordless texts are alone in their groups.
+    node. Texts that agree on a band share a bucket, and its most central text, the one
+    with most company in its buckets, is compared with all others first. Texts that stay
+    outside the largest group of a bucket are then compared with everything in it, so no
+    link within a bucket is lost. Null, empty and wordless texts are alone in their groups.
     """
     texts = text_rows(docs, id_col, text_col).where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    signed = stage(texts.mapInPandas(_sign, "id bigint, content string, bands array<bigint>"), "near-duplicate-signatures")
+    signed = stage(texts.mapInPandas(_sign, "id bigint, content string, shingles bigint, bands array<bigint>"), "near-duplicate-signatures")
     nodes = signed.groupBy("content").agg(F.min("id").alias("node"))
-    by_band = signed.join(nodes, (signed["content"] == nodes["content"]) & (F.col("id") == F.col("node"))).select("id", F.explode("bands").alias("bucket")).distinct()
+    by_band = signed.join(nodes, "content").where("id = node").select("id", "shingles", F.explode("bands").alias("bucket")).distinct()
     by_band = stage(by_band, "near-duplicate-bands")
     company = by_band.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
     shared = stage(by_band.join(company, "bucket"), "near-duplicate-buckets")
     central = shared.groupBy("id").agg(F.sum("company").alias("centrality"))
-    shared = stage(shared.join(central, "id").select("bucket", "id", "centrality"), "near-duplicate-buckets")
-
-    members = shared.withColumn("component", F.col("id"))
-    led = None  # leaders so far: bucket, component
-    links = components = None
-    for _ in range(rounds):
-        waiting = members if led is None else members.join(led, ["bucket", "component"], "left_anti")
-        leaders = waiting.groupBy("bucket").agg(F.max(F.struct("centrality", (-F.col("id")).alias("minus_id"), "component")).alias("top")).select(
-            "bucket", (-F.col("top.minus_id")).alias("leader"), F.col("top.component").alias("led_component")
-        )
-        pairs = members.join(leaders, "bucket").where("id <> leader AND (component <> led_component)").select("leader", "id").distinct()
-        pairs = stage(pairs, "near-duplicate-pairs")
-        if pairs.isEmpty():
-            break
-        found = stage(_verified(texts, pairs, threshold), "near-duplicate-links")
-        links = found if links is None else links.union(found)
-        components = stage(connected_components(links), "near-duplicate-components")
-        grouped = components.withColumnRenamed("component", "joined")
-        led_now = leaders.join(grouped, F.col("leader") == F.col("id"), "left").select("bucket", F.coalesce("joined", "leader").alias("component"))
-        led = stage(led_now if led is None else led.join(grouped, F.col("component") == F.col("id"), "left").select("bucket", F.coalesce("joined", "component").alias("component")).union(led_now).distinct(), "near-duplicate-leaders")
-        members = shared.join(grouped, "id", "left").select("bucket", "id", "centrality", F.coalesce("joined", "id").alias("component"))
+    shared = stage(shared.drop("company").join(central, "id"), "near-duplicate-buckets")
+    components = _groups_in_buckets(texts, shared, threshold)
 
     placed = signed.join(nodes, "content").select(F.col("id").alias("doc_id"), "node")
-    if components is not None:
-        placed = placed.join(components, F.col("node") == F.col("id"), "left").select("doc_id", F.coalesce("component", "node").alias("node"))
+    placed = placed.join(components, F.col("node") == F.col("id"), "left").select("doc_id", F.coalesce("component", "node").alias("node"))
     wordless = texts.select("doc_id").join(signed.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
     placed = stage(placed.union(wordless.select("doc_id", "doc_id")).distinct(), "near-duplicate-groups")
     groups = placed.groupBy("node").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
