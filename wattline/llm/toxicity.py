@@ -123,24 +123,27 @@ def fit_logistic(
         return ToxicityModel(float(np.log(share / (1 - share))), {})
 
     def flat(rows):
-        doc = np.repeat(np.arange(n), [len(f) for f, _ in rows])
-        return doc, np.concatenate([f for f, _ in rows]).astype(np.int64), np.log1p(np.concatenate([c for _, c in rows]).astype(float))
+        # Narrow types: most features are dropped before anything is computed from them.
+        doc = np.repeat(np.arange(n, dtype=np.int32), [len(f) for f, _ in rows])
+        return doc, *(np.concatenate([row[k] for row in rows]).astype(np.int32, copy=False) for k in (0, 1))
 
-    doc, feature, value = flat(own)
+    doc, feature, count = flat(own)
     size = 1 << HASH_BITS
     a = np.bincount(feature[labels[doc] == 1], minlength=size)
     b = np.bincount(feature[labels[doc] == 0], minlength=size)
+    frequent = np.flatnonzero(a + b >= min_texts)
+    a, b = a[frequent], b[frequent]
     rest_a, rest_b = positives - a + 0.5, n - positives - b + 0.5
     z = np.log((a + 0.5) * rest_b / (rest_a * (b + 0.5))) / np.sqrt(1 / (a + 0.5) + 1 / (b + 0.5) + 1 / rest_a + 1 / rest_b)
-    chosen = np.flatnonzero((a + b >= min_texts) & (np.abs(z) >= min_association))
-    column = np.full(size, -1)
+    chosen = frequent[np.abs(z) >= min_association]
+    column = np.full(size, -1, np.int32)
     column[chosen] = np.arange(len(chosen))
 
-    def project(doc, feature, value):
+    def project(doc, feature, count):
         kept = column[feature] >= 0
-        return doc[kept], column[feature[kept]], value[kept]
+        return doc[kept], column[feature[kept]], np.log1p(count[kept].astype(float))
 
-    doc, feature, value = project(doc, feature, value)
+    doc, feature, value = project(doc, feature, count)
     # Change of the features by the swap, for the texts that name a group.
     other_doc, other_feature, other_value = project(*flat(other))
     named = np.array([len(f) > 0 for f, _ in other])
