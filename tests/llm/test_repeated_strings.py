@@ -32,6 +32,7 @@ def test_removed_bytes_equal_brute_force(spark, batch_rows):
     passages = [text(n) for n in (30, 49, 50, 51, 80, 300)]
     rows = [(i, "".join(rng.choice([text(rng.randrange(60)), rng.choice(passages), rng.choice(passages)[rng.randrange(30) :]]) for _ in range(rng.randrange(8)))) for i in range(250)]
     rows += [(900, None), (901, "x" * 5000), (902, "x" * 70), (903, "xy" * 2000 + "x" * 60), *((1000 + i, passages[5] + text(i % 3)) for i in range(200))]
+    rows += [(1300, "x" * 5000), (1301, "a" + "of " * 400), (1302, "of " * 500 + "b"), (1303, "-=" * 300 + "of " * 300), (1304, "f " + "of " * 400)]
     rows = rng.sample(rows, len(rows))
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, place int").repartition(5)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)

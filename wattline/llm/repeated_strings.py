@@ -23,6 +23,8 @@ from wattline.llm.common import stage, text_rows
 
 LENGTH = 50
 GRAM = 24
+#: An anchor lies in so many neighbouring strings. Only where its gram recurs, as in a row of dashes, would a stretch go on.
+STRETCH = LENGTH - GRAM + 1
 COVERED, OPEN = 0, 1
 #: Rows that a task hands on together.
 BLOCK_ROWS = 200_000
@@ -76,6 +78,15 @@ def _gathered(names: list[str], parts: Iterator[tuple[np.ndarray, ...]]) -> Iter
         yield _batch(names, [np.concatenate(c) for c in zip(*waiting, strict=True)])
 
 
+def _cut_long(first: np.ndarray, end: int) -> np.ndarray:
+    """Starts of the stretches after those of more than ``STRETCH`` strings are cut up."""
+    parts = -(-np.diff(np.r_[first, end]) // STRETCH)
+    if parts.max() == 1:
+        return first
+    number = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+    return np.repeat(first, parts) + STRETCH * number
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Anchor, content and place (first string and number of strings) of every stretch."""
 
@@ -85,10 +96,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 if len(data) < LENGTH:
                     continue
-                anchor = _sliding_minimum(run_hashes(data, GRAM), LENGTH - GRAM + 1)
+                anchor = _sliding_minimum(run_hashes(data, GRAM), STRETCH)
                 string = run_hashes(data, LENGTH)
-                cuts = np.flatnonzero(anchor[1:] != anchor[:-1]) + 1
-                first, last = np.r_[0, cuts], np.r_[cuts, len(anchor)] - 1
+                first = _cut_long(np.r_[0, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1], len(anchor))
+                last = np.r_[first[1:], len(anchor)] - 1
                 # The first and the last string hold all bytes of a stretch, and its length says how they overlap.
                 content = _mixed(_mixed(string[first] * np.uint64(31) + string[last]) + (last - first).astype(np.uint64))
                 yield anchor[first], content, np.full(len(first), doc_id, np.int64), first.astype(np.int64) << 8 | (last - first + 1)
