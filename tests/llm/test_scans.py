@@ -88,6 +88,16 @@ def test_disguised_personal_data_maps_back(spark):
         "host １９２.168.0.1 is up": ["１９２.168.0.1"],
         "we met at the dot of noon": [],
         "plain a@b.org": ["a@b.org"],
+        "hans(at)beispiel.de": ["hans(at)beispiel.de"],
+        "frag jane [at] example.com": ["jane [at] example.com"],
+        "x<AT>y.org": ["x<AT>y.org"],
+        "call +44 20 seven nine four six 0958, please": ["+44 20 seven nine four six 0958"],
+        "card 4111 one one one one 1111 1111, two left": ["4111 one one one one 1111 1111"],
+        "card 4111 one one one one 1111 1112": [],
+        "look at 192 dot 168 dot 0 dot 1 first": ["192 dot 168 dot 0 dot 1"],
+        "host one nine two dot 168 dot zero dot one": ["one nine two dot 168 dot zero dot one"],
+        "mail bob at example dot nl now": ["bob at example dot nl"],
+        "mail bob [at] shop dot example dot com dot br": ["bob [at] shop dot example dot com dot br"],
     }
     rows = [*((t, e) for t, e in cases.items()), (None, []), ("", []), ("at dot " * 20_000, [])]
     docs = spark.createDataFrame([(t, e, 1) for t, e in rows], "text string, expected array<string>, kind int")

@@ -27,19 +27,40 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Cyrillic and Greek letters that look like Latin ones.
 LOOKALIKES = dict(zip("аеорсухіјѕԁһӏАВЕКМНОРСТХІЈЅαοερνικΑΒΕΖΗΙΚΜΝΟΡΤΧ", "aeopcyxijsdhlABEKMHOPCTXIJSaoepvikABEZHIKMNOPTX", strict=True))
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-#: Fewer spelled digits in a row than this are ordinary language.
+#: Fewer spelled digits in a row than this are mostly ordinary language; they count only as part of a number.
 LEAST_SPELLED = 7
 
 _DIGIT = "|".join(DIGIT_WORDS)
-_SPELLED = rf"\b(?:plus[\s-]+)?(?:(?:{_DIGIT})[\s-]+){{{LEAST_SPELLED - 1},}}(?:{_DIGIT})\b"
-#: Without brackets, "at" and "dot" count only ahead of one of these.
+_SPELLED = rf"\b(?=[efnopstz])(?:plus[\s-]+)?(?:(?:{_DIGIT})[\s-]+){{{LEAST_SPELLED - 1},}}(?:{_DIGIT})\b"
+#: Without brackets, "at" or "dot" alone counts only ahead of one of these.
 _DOMAIN_ENDS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu"
 _HOST = rf"[a-z0-9-]+(?:(?:\s+dot\s+|\.)[a-z0-9-]+){{0,3}}?(?:\s+dot\s+|\.)(?:{_DOMAIN_ENDS})\b|[a-z0-9-]+\s*[\[({{<]\s*dot\b"
 _AT = rf"\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?={_HOST})"
 _DOT = rf"\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=(?:[a-z0-9-]+(?:\s+dot\s+|\.)){{0,3}}(?:{_DOMAIN_ENDS})\b)"
+#: With both "at" and "dot" spelled out any ending will do, but "at the dot of noon" is no address.
+_LABELS = r"[a-z0-9-]+(?:\.[a-z0-9-]+)*"
+_ADDRESS = (
+    r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?!(?:the|an?|this|that|each|every|any|one|polka)\s+dot\b))"
+    rf"(?P<host>{_LABELS}(?:\s+dot\s+{_LABELS})*\s+dot\s+(?:[a-z0-9-]+\.)*(?!(?:{_DIGIT})\b)[a-z]{{2,}})\b"
+)
 _WIDE = "！-～"
-DISGUISE = re.compile(f"(?P<spelled>{_SPELLED})|(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<alike>[{''.join(LOOKALIKES)}{_WIDE}])", re.IGNORECASE)
+#: Looked for first, as most white space is followed by neither.
+_AHEAD = r"(?=\s*[\[({<]?\s*(?:at|dot)\b)"
+DISGUISE = re.compile(f"(?P<spelled>{_SPELLED})|{_AHEAD}(?:{_ADDRESS}|(?P<at>{_AT})|(?P<dot>{_DOT}))|(?P<alike>[{''.join(LOOKALIKES)}{_WIDE}])", re.IGNORECASE)
 _ALIKE = re.compile(f"[{''.join(LOOKALIKES)}{_WIDE}]")
+#: Without one of these, no "at" or "dot" is a disguise.
+_AT_OR_DOT = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]|\s(?:at|dot)\s", re.IGNORECASE)
+
+#: Within numbers, every spelled digit and every "dot" ahead of a digit is put back.
+_NUMBER_DOT = rf"\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[a-z0-9{_WIDE}])\s+dot\s+(?=[0-9０-９]|(?:{_DIGIT})\b)"
+IN_NUMBERS = re.compile(
+    rf"(?P<spelled>\b(?:plus[\s-]+)?(?:(?:{_DIGIT})[\s-]+)*(?:{_DIGIT})\b|\bplus[\s-]+(?=[0-9０-９]))|(?P<host>(?!))|(?P<at>(?!))|{_AHEAD}(?P<dot>{_NUMBER_DOT})|(?P<alike>[{_WIDE}])", re.IGNORECASE
+)
+_BETWEEN = r"[\s().\[\]{}<>-]+"
+#: In lower case: a spelled piece next to a digit, or a "dot" ahead of a spelled digit.
+_MIXED_NUMBER = re.compile(
+    rf"\b(?=[defnopstz])(?:{_DIGIT}|plus|dot){_BETWEEN}[0-9０-９]|[0-9０-９]{_BETWEEN}(?:{_DIGIT}|dot)\b|\bdot{_BETWEEN}(?:{_DIGIT})\b"
+)
 
 
 class Span(NamedTuple):
@@ -77,15 +98,17 @@ def plain_spans(text: str) -> list[Span]:
     return found
 
 
-def normalise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
+def normalise(text: str, disguise: re.Pattern[str] = DISGUISE) -> tuple[str, list[tuple[int, int, int, int]]]:
     """The text without disguises, and (new start, new end, old start, old end) of each rewritten piece."""
     parts, pieces, at, length = [], [], 0, 0
-    for m in DISGUISE.finditer(text):
+    for m in disguise.finditer(text):
         if m["spelled"]:
             words = re.findall(r"[a-z]+", m[0].lower())
             new = "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)
         elif m["alike"]:
             new = LOOKALIKES.get(m[0]) or unicodedata.normalize("NFKC", m[0])
+        elif m["host"]:
+            new = "@" + re.sub(r"\s+dot\s+", ".", m["host"], flags=re.IGNORECASE)
         else:
             new = "@" if m["at"] else "."
         parts += [text[at : m.start()], new]
@@ -96,12 +119,23 @@ def normalise(text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
     return "".join([*parts, text[at:]]), pieces
 
 
+def _apart(spans: list[Span], others: list[Span]) -> list[Span]:
+    """Those of ``spans`` that overlap none of ``others`` of their kind."""
+    return [s for s in spans if not any(p.kind == s.kind and p.start < s.end and s.start < p.end for p in others)]
+
+
 def disguised_spans(text: str) -> list[Span]:
     """Identifiers that show only after normalisation, as positions in the original text."""
-    lower = text.lower()
-    if not ("dot" in lower or " at " in lower or (not text.isascii() and _ALIKE.search(text)) or sum(map(lower.count, DIGIT_WORDS)) >= LEAST_SPELLED):
-        return []
-    normal, pieces = normalise(text)
+    lower, found = text.lower(), []
+    if _AT_OR_DOT.search(text) or (not text.isascii() and _ALIKE.search(text)) or sum(map(lower.count, DIGIT_WORDS)) >= LEAST_SPELLED:
+        found = _spans_without(DISGUISE, text)
+    if _MIXED_NUMBER.search(lower):
+        found += _apart([s for s in _spans_without(IN_NUMBERS, text) if KINDS[s.kind] != "email"], found)
+    return found
+
+
+def _spans_without(disguise: re.Pattern[str], text: str) -> list[Span]:
+    normal, pieces = normalise(text, disguise)
     if not pieces:
         return []
     starts = [p[0] for p in pieces]
@@ -126,8 +160,7 @@ def disguised_spans(text: str) -> list[Span]:
 def all_spans(text: str) -> tuple[list[Span], list[Span]]:
     """Plain spans, and disguised ones that overlap no plain span of their kind."""
     plain = plain_spans(text)
-    extra = [s for s in disguised_spans(text) if not any(p.kind == s.kind and p.start < s.end and s.start < p.end for p in plain)]
-    return plain, extra
+    return plain, _apart(disguised_spans(text), plain)
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "personal_data") -> DataFrame:
