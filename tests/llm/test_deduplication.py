@@ -112,3 +112,11 @@ def test_components_of_long_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(500, i) for i in range(400, 480)] + [(1000, 1001), (1001, 1000), (7, 7)]
     found = {r.id: r.component for r in components.connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
     assert found == {i: 0 for i in range(61)} | {i: 400 for i in [*range(400, 480), 500]} | {1000: 1000, 1001: 1000}
+
+
+def test_documents_delivered_twice_stay_once(spark):
+    rows = [(1, "a", 0), (1, "a", 0), (2, "b", 0), (3, "b", 0), (2, "c", 0), (None, "d", 0), (None, "d", 0), (None, "b", 0), (4, None, 0), (5, "", 0), (6, "e", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy_id int").repartition(3)
+    kept = content_sort.drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "d"), (1, "a"), (2, "c"), (3, "b"), (5, ""), (6, "e")]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import drop_documents, stage, text_rows
+from wattline.llm.common import free_name, small_side, stage, text_rows
 
 #: Characters of a text that serve as splitter; longer common openings are told apart by a hash.
 SPLITTER_CHARS = 48
@@ -62,5 +62,21 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of identical texts (ids must be unique)."""
-    return drop_documents(docs, exact_duplicates(docs).where(~F.col("kept")).select("doc_id"))
+    """``docs`` with one document of each group of identical texts.
+
+    Rows are told apart by id and text: another text under the id of a copy stays,
+    and of rows that repeat both one stays.
+    """
+    id_name, digest_name, again = free_name(docs, "copy_id"), free_name(docs, "copy_digest"), free_name(docs, "copy_again")
+    # Of a kept document that was delivered several times, the further rows carry its own id.
+    copies = exact_duplicates(docs).where(~F.col("kept")).select(
+        F.col("doc_id").alias(id_name), F.unhex("text_sha256").alias(digest_name), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias(again)
+    )
+    copies = stage(copies.distinct(), "exact-copies")
+    digest = F.unhex(F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256))
+    same = docs["doc_id"].eqNullSafe(copies[id_name]) & (digest == copies[digest_name])
+    single = docs.join(small_side(copies), same, "left_anti")
+    repeated = copies.where(again)
+    if repeated.isEmpty():
+        return single
+    return single.union(docs.join(small_side(repeated), same).dropDuplicates([id_name, digest_name]).select(*docs.columns))
