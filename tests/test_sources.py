@@ -6,7 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from wattline.operators import selection
 from wattline.plans import cleaning, validation
+from wattline.settings import MEASUREMENTS
 from wattline.sources import readers
 from wattline.sources.store import ReadingsStore
 
@@ -67,21 +69,43 @@ def test_store_with_a_stray_folder_raises_and_keeps_every_row(spark, data_dir, t
     store = ReadingsStore(spark, str(tmp_path / "store"))
     store.load(readers.read_stored(spark, os.path.join(data_dir, "sf0.001", "stored_readings.parquet")))
     n = store.count()
-    stray = tmp_path / "store" / "not-a-partition"
+    data = tmp_path / "store" / "data"
+    stray = data / "not-a-partition"
     stray.mkdir()
-    (stray / "part-0.parquet").write_bytes(next((tmp_path / "store").glob("reading_date=*/*.parquet")).read_bytes())
-    files = sorted((tmp_path / "store").glob("reading_date=*/*.parquet"))
+    (stray / "part-0.parquet").write_bytes(next(data.glob("*/reading_date=*/*.parquet")).read_bytes())
+    files = sorted(data.glob("*/reading_date=*/*.parquet"))
     processed = readers.read_processed(spark, os.path.join(data_dir, "sf0.001", "processed_readings.parquet"))
     with pytest.raises(Exception):
         store.append(processed.limit(5))
     with pytest.raises(Exception):
         store.create()
-    assert sorted((tmp_path / "store").glob("reading_date=*/*.parquet")) == files
+    assert set(data.glob("*/reading_date=*/*.parquet")) >= set(files)
     (stray / "part-0.parquet").unlink()
     stray.rmdir()
     assert store.count() == n
 
 
+def test_store_reads_only_the_dates_asked_for(spark, data_dir, tmp_path):
+    store = ReadingsStore(spark, str(tmp_path / "store"))
+    stored = readers.read_stored(spark, os.path.join(data_dir, "sf0.001", "stored_readings.parquet"))
+    store.load(stored)
+    days = sorted({str(r[0]) for r in stored.selectExpr("substring(timestamp, 1, 10)").collect()})
+    start, end = days[len(days) // 2] + " 06:00:00", days[len(days) // 2 + 1] + " 12:00:00"
+    got, want = store.between(start, end), selection.readings_between(stored, start, end)
+    assert [r.id for r in got.collect()] == [r.id for r in want.collect()] != []
+    scan = next(line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "PartitionFilters" in line)
+    assert "isnotnull(reading_date" in scan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_an_append_repeated_under_its_name_adds_nothing(spark, data_dir, tmp_path):
+    store = ReadingsStore(spark, str(tmp_path / "store"))
+    processed = readers.read_processed(spark, os.path.join(data_dir, "sf0.001", "processed_readings.parquet")).limit(30)
+    first = {r.id for r in store.append(processed, "morning").collect()}
+    assert {r.id for r in store.append(processed, "morning").collect()} == first and store.count() == 30
+    store.append(processed, "evening")
+    assert store.count() == 60 and store.read().select("id").distinct().count() == 60
+
+
 @pytest.mark.parametrize("fault", ["missing", "non_numeric"])
 def test_invalid_delivery_is_refused_and_earlier_output_stays(spark, data_dir, tmp_path, fault):
     good = os.path.join(data_dir, "sf0.001", "meter_readings.parquet")
@@ -94,4 +118,30 @@ def test_invalid_delivery_is_refused_and_earlier_output_stays(spark, data_dir, t
     assert validation.validation_report(spark, str(root)).where("valid").count() == 0
     with pytest.raises(ValueError, match="voltage"):
         cleaning.preprocess(spark, str(root / "meter_readings.parquet"), out)
-    assert spark.read.parquet(out + "/readings").count() == n > 0
+    assert cleaning.preprocessed(spark, out).count() == n > 0
+
+
+@pytest.mark.parametrize("column", ["device_id", "timestamp", *MEASUREMENTS])
+def test_a_delivery_without_a_required_column_is_refused(spark, data_dir, tmp_path, column):
+    delivery = spark.read.parquet(os.path.join(data_dir, "sf0.001", "meter_readings.parquet"))
+    delivery.drop(column).write.parquet(str(tmp_path / "broken.parquet"))
+    with pytest.raises(ValueError, match=column):
+        cleaning.preprocess(spark, str(tmp_path / "broken.parquet"), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_run_that_fails_half_way_leaves_the_earlier_output(spark, data_dir, tmp_path, monkeypatch):
+    good, out = os.path.join(data_dir, "sf0.001", "meter_readings.parquet"), str(tmp_path / "out")
+    before = cleaning.preprocess(spark, good, out).collect()
+
+    def fail(*_):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(cleaning.ops, "cleaning_audit", fail)
+        with pytest.raises(RuntimeError):
+            cleaning.preprocess(spark, good, out)
+    assert sorted(map(tuple, cleaning.preprocessed(spark, out).collect())) == sorted(map(tuple, before)) != []
+    again = cleaning.preprocess(spark, good, out)
+    assert again.count() == len(before)
+    assert cleaning.preprocessed(spark, out, "cleaning_audit").where("step = 'rows_out'").agg(F.sum("n")).first()[0] == len(before)

@@ -37,7 +37,7 @@ def _run_in_two_halves(spark, pdf, tmp_path, job):
 def test_ingest_restart_keeps_every_row_once(spark, messages, tmp_path):
     out = _run_in_two_halves(spark, messages, tmp_path, jobs.ingest)
     batch = payloads.parse_payloads(spark.createDataFrame(messages, readers.MESSAGE_SCHEMA))
-    stored = spark.read.parquet(f"{out}/store").drop("batch_id")
+    stored = spark.read.parquet(f"{out}/accepted").drop("batch_id")
     want = batch.where("accepted").select(*jobs.ACCEPTED_COLUMNS)
     assert stored.count() == want.count()
     assert stored.exceptAll(want).count() == 0 and want.exceptAll(stored).count() == 0

@@ -7,8 +7,10 @@ from wattline.functions.columns import (
     month_start,
     nan_to_null,
     parse_reading_time,
+    reading_time_text,
     round_half_even,
     week_end,
+    whole_second,
 )
 
 __all__ = [

@@ -24,6 +24,16 @@ def parse_reading_time(c: str | Column) -> Column:
     return F.when(text.rlike(READING_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
+def reading_time_text(c: str | Column) -> Column:
+    """A typed time as stored text, ``yyyy-MM-ddTHH:mm:ss``; fractions of a second are cut off."""
+    return F.translate(F.substring(_col(c).cast("string"), 1, 19), " ", "T")
+
+
+def whole_second(c: str | Column) -> Column:
+    """A naive time without its fraction of a second."""
+    return F.substring(_col(c).cast("string"), 1, 19).try_cast("timestamp_ntz")
+
+
 def nan_to_null(c: str | Column) -> Column:
     """NaN means missing: turn it into null (Spark orders NaN above every number)."""
     return F.nanvl(_col(c), F.lit(None).cast("double"))

@@ -44,8 +44,8 @@ def dataset_profile(raw: DataFrame) -> DataFrame:
         (F.count("_ts") - F.count_distinct("_ts")).alias("duplicate_timestamps"),
         F.coalesce(F.sum("_e"), F.lit(0.0)).alias("total_energy_kwh"),
     )
-    seconds = F.unix_timestamp(F.col("last_timestamp").cast("timestamp")) - F.unix_timestamp(F.col("first_timestamp").cast("timestamp"))
-    whole_days = F.floor(seconds / F.lit(86400))
+    # The times are naive: a day has 24 hours whatever the session's time zone does.
+    whole_days = F.timestamp_diff("DAY", F.col("first_timestamp"), F.col("last_timestamp"))
     return agg.withColumn("energy_per_day", F.col("total_energy_kwh") / F.greatest(whole_days, F.lit(1)))
 
 
@@ -153,7 +153,7 @@ def interval_gaps(df: DataFrame, interval_minutes: int = 60, chunk_rows: int = 1
 
     positioned = with_positions(df.select("device_id", "timestamp", "seq"), ["device_id"], "timestamp", ["seq"])
     prev = lookback_windows(positioned, ["device_id"], 1, lambda w: {"_prev": F.lag("timestamp", 1).over(w)}, chunk_rows)
-    step_min = (F.unix_timestamp(F.col("timestamp").cast("timestamp")) - F.unix_timestamp(F.col("_prev").cast("timestamp"))) / F.lit(60.0)
+    step_min = F.timestamp_diff("SECOND", F.col("_prev"), F.col("timestamp")) / F.lit(60.0)
     missing = F.when(step_min > F.lit(float(interval_minutes)), step_min / F.lit(float(interval_minutes)) - F.lit(1.0))
     return prev.drop(POS).groupBy("device_id").agg(
         F.count(F.lit(1)).alias("n_readings"),

@@ -7,6 +7,8 @@ from each map task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -74,11 +76,29 @@ def top_anomalies(scored: DataFrame, n: int = 50, flagged_only: bool = True, by:
     return ranked.select("seq", *by, "timestamp", "active_power", "anomaly_score", F.col("rank").cast("int"))
 
 
+def smallest_hashes(df: DataFrame, size: int, n_rows: int, seed: int, key: Sequence[str], name: str) -> DataFrame:
+    """The ``size`` rows with the smallest seeded 64-bit hash of their key, hash in column ``name``.
+
+    ``n_rows`` is the row count of ``df``. As hashes are uniform, a threshold lets
+    about twice the wanted rows through, so what reaches the final sort depends on ``size``
+    and not on the number of input files. Should too few rows pass, as when
+    keys repeat, the threshold rises.
+    """
+    hashed = df.withColumn(name, F.xxhash64(F.lit(seed), *[F.col(k) for k in key]))
+    share = 2.0 * (size + 50) / max(n_rows, 1)
+    while share < 1.0:
+        few = hashed.where(F.col(name) < F.lit(int(-(2**63) + share * 2**64)))
+        if few.count() >= size:
+            hashed = few
+            break
+        share *= 4
+    return hashed.orderBy(name, *key).limit(size)
+
+
 def sample_readings(df: DataFrame, size: int = 2000, seed: int = 42, key: tuple[str, ...] = ("seq",)) -> DataFrame:
     """Exactly min(size, n) distinct rows, equally likely, the same for the same seed.
 
     Rows are ranked by a seeded 64-bit hash of their key, so the choice does not
-    depend on partitioning; each map task keeps only its ``size`` best rows.
+    depend on partitioning.
     """
-    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
-    return df.withColumn("_h", h).orderBy("_h", *key).limit(size).drop("_h")
+    return smallest_hashes(df, size, df.count(), seed, key, "_h").drop("_h")

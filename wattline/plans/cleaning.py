@@ -10,8 +10,9 @@ from wattline.operators import cleaning as ops
 from wattline.operators import consumption, quality
 from wattline.plans import sqlparts as sq
 from wattline.session import output_dir
-from wattline.settings import DEFAULTS, MEASUREMENTS, Settings
+from wattline.settings import DEFAULTS, MEASUREMENTS, REQUIRED_COLUMNS, Settings
 from wattline.sources import readers
+from wattline.sources.commits import CommitLog, new_part
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -88,34 +89,48 @@ def preprocess(spark: SparkSession, raw_path: str, out_path: str, settings: Sett
     """The batch preprocessing job.
 
     Checks the columns and types of the files themselves and refuses the run,
-    writing nothing, when they are invalid. Otherwise writes the validation
-    report, cleans every meter, writes the cleaning audit, and writes the cleaned readings as a
-    table partitioned by reading date, replacing any earlier output. Returns the
-    cleaned table as written.
+    writing nothing, when they are invalid. Otherwise cleans every meter and writes the
+    validation report, the cleaned readings partitioned by reading date, and the
+    cleaning audit into a folder of its own. Only when all three are complete do
+    they take the place of the earlier run's (see ``preprocessed``), so a run that fails at
+    any point leaves the earlier output readable. Returns the cleaned table as written.
     """
     delivery = readers.read_delivery(spark, raw_path, fmt)
-    findings = quality.validate_schema(delivery).collect()
+    findings = quality.validate_schema(delivery, (*REQUIRED_COLUMNS, "device_id")).collect()
     if findings:
         raise ValueError(f"invalid readings input, run refused: {[tuple(r) for r in findings]}")
     parsed = readers.parse_raw(readers.as_raw(delivery))
-    quality.validation_report(parsed, True, settings).write.mode("overwrite").parquet(f"{out_path}/validation_report")
-    # The flagged frame feeds both the audit and the cleaned table; a reliable
-    # checkpoint in the shared folder keeps it from being computed twice.
-    flagged = ops.clean_with_flags(parsed, settings).checkpoint()
-    ops.cleaning_audit(parsed, flagged, settings).write.mode("overwrite").parquet(f"{out_path}/cleaning_audit")
-    cleaned = flagged.where(~F.col("_incomplete")).select(*ops.READING_COLUMNS)
-    (
-        cleaned.withColumn("reading_date", F.to_date("timestamp"))
-        .hint("rebalance", "reading_date")
-        .write.mode("overwrite").partitionBy("reading_date").parquet(f"{out_path}/readings")
-    )
-    return spark.read.parquet(f"{out_path}/readings").select(*ops.READING_COLUMNS)
+    log = CommitLog(spark, f"{out_path}/commits")
+    run = new_part("run")
+    folder = f"{out_path}/{run}"
+    quality.validation_report(parsed, True, settings).write.parquet(f"{folder}/validation_report")
+    # Written once with the flags of each row: complete rows are the cleaned table, and all rows feed the audit.
+    flagged = ops.clean_with_flags(parsed, settings).withColumns({"complete": ~F.col("_incomplete"), "reading_date": F.to_date("timestamp")})
+    flagged.hint("rebalance", "complete", "reading_date").write.partitionBy("complete", "reading_date").parquet(f"{folder}/readings")
+    ops.cleaning_audit(parsed, _flagged(spark, folder), settings).write.parquet(f"{folder}/cleaning_audit")
+    log.add(run, replaces=log.live())
+    return preprocessed(spark, out_path)
+
+
+def _flagged(spark: SparkSession, folder: str) -> DataFrame:
+    flags = [f"_{step}_{c} boolean" for c in MEASUREMENTS for step in ("null", "clip")]
+    columns = ["device_id string", "timestamp timestamp_ntz", "reading_id bigint", *[f"{c} double" for c in MEASUREMENTS], *flags]
+    schema = ", ".join([*columns, "_incomplete boolean", "complete boolean", "reading_date date"])
+    return spark.read.schema(schema).parquet(f"{folder}/readings")
+
+
+def preprocessed(spark: SparkSession, out_path: str, table: str = "readings") -> DataFrame:
+    """``readings``, ``validation_report`` or ``cleaning_audit`` of the last complete run under ``out_path``."""
+    runs = CommitLog(spark, f"{out_path}/commits").live()
+    if not runs:
+        raise FileNotFoundError(f"no complete preprocessing run under {out_path}")
+    folder = f"{out_path}/{runs[-1]}"
+    if table == "readings":
+        return _flagged(spark, folder).where("complete").select(*ops.READING_COLUMNS)
+    return spark.read.parquet(f"{folder}/{table}")
 
 
 def preprocess_raw_readings(spark: SparkSession, root: str) -> DataFrame:
-    from wattline.session import checkpoint_root
-
-    checkpoint_root(spark)
     return preprocess(spark, readers.table_path(root, "meter_readings"), output_dir(spark, "preprocess"))
 
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.functions.columns import calendar_day
+from wattline.functions.columns import calendar_day, parse_reading_time, whole_second
 from wattline.operators import payloads
 from wattline.plans.anomaly import fit_detector
 from wattline.session import checkpoint_root, output_dir
+from wattline.settings import MEASUREMENTS
 from wattline.sources import readers
+from wattline.sources.store import ReadingsStore
 from wattline.streaming import jobs
 
 
@@ -35,11 +37,31 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_sensor_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Stream the messages into the store and the quarantine; returns the stored readings."""
+    """Stream the messages into the readings store and the quarantine; returns the accepted messages as readings."""
     out = out or output_dir(spark, "ingest")
     jobs.ingest(_stream(spark, root), out)
     jobs.counters(_stream(spark, root), out)
-    return jobs.read_batches(spark, f"{out}/store").select(*jobs.ACCEPTED_COLUMNS)
+    return jobs.read_batches(spark, f"{out}/accepted").select(*jobs.ACCEPTED_COLUMNS)
+
+
+def shared_store(spark: SparkSession, root: str, out: str | None = None) -> ReadingsStore:
+    """One readings store with earlier stored readings, a batch of cleaned readings and the streamed messages.
+
+    With the same ``out`` a second run adds only messages that are new since the first.
+    """
+    out = out or output_dir(spark, "shared-store")
+    store = ReadingsStore(spark, f"{out}/store")
+    if not store.exists():
+        store.load(readers.read_stored(spark, readers.table_path(root, "stored_readings")), "earlier")
+    store.append(readers.read_processed(spark, readers.table_path(root, "processed_readings")), "cleaned")
+    jobs.ingest(_stream(spark, root), out, store)
+    return store
+
+
+def shared_store_load(spark: SparkSession, root: str) -> DataFrame:
+    """All readings of the shared store, with typed times in whole seconds."""
+    stored = shared_store(spark, root).read()
+    return stored.select("id", "device_id", whole_second(parse_reading_time("timestamp")).alias("ts"), *MEASUREMENTS, "anomaly_status")
 
 
 def ingest_counters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -4,13 +4,15 @@ Every job reads a stream with a ``payload`` and ``received_at`` column (any
 source; tests use the Parquet file source), applies the payload rules, and
 writes through ``foreachBatch`` into one folder per micro-batch id, overwritten
 on replay, so a batch re-run after a failure or restart never duplicates rows.
-Stateful jobs keep their state in the checkpoint. No watermark is set on
+Readings also go to the readings store, where the commit record of a micro-batch does
+the same. Stateful jobs keep their state in the checkpoint. No watermark is set on
 reading time, so late messages are never dropped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from wattline.functions.columns import calendar_day
 from wattline.operators.payloads import parse_payloads
 from wattline.settings import DEFAULTS, Settings
+from wattline.sources.store import ReadingsStore
 
 ACCEPTED_COLUMNS = ["message_id", "received_at", "device_id", "timestamp", "voltage", "current", "power_factor",
                     "frequency", "active_power", "energy", "mode"]
@@ -51,18 +54,32 @@ def run(query_writer, checkpoint: str) -> None:
         raise RuntimeError(str(q.exception()))
 
 
-def ingest(stream: DataFrame, out: str, settings: Settings = DEFAULTS) -> None:
-    """Accepted readings to ``out/store``; rejected messages with their reason to ``out/quarantine``."""
+def store_part(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Name of a micro-batch in the readings store: the id that the stream's checkpoint keeps for its life, and the batch's number."""
+    stream_id = json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+    return f"stream-{stream_id}-{batch_id}"
+
+
+def ingest(stream: DataFrame, out: str, store: ReadingsStore | None = None, settings: Settings = DEFAULTS) -> None:
+    """Accepted readings to the readings store (``out/store`` unless given).
+
+    The accepted messages as judged, with their ids and times of receipt, go to
+    ``out/accepted``, rejected ones with their reason to ``out/quarantine``.
+    """
     judged = parse_payloads(stream.withColumn("_payload", F.col("payload")), settings=settings)
+    store = store or ReadingsStore(stream.sparkSession, f"{out}/store")
+    checkpoint = f"{out}/_checkpoints/ingest"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.where("accepted").select(*ACCEPTED_COLUMNS).write.mode("overwrite").parquet(f"{out}/store/batch_id={batch_id}")
+        accepted = batch.where("accepted").select(*ACCEPTED_COLUMNS)
+        accepted.write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}")
         batch.where("NOT accepted").select("message_id", "received_at", F.col("_payload").alias("payload"), "reject_reason") \
             .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
+        store.append(accepted, store_part(store.spark, checkpoint, batch_id))
         batch.unpersist()
 
-    run(judged.writeStream.foreachBatch(write), f"{out}/_checkpoints/ingest")
+    run(judged.writeStream.foreachBatch(write), checkpoint)
 
 
 def counters(stream: DataFrame, out: str, settings: Settings = DEFAULTS) -> None:
@@ -142,6 +159,25 @@ def _live_update(buffer_size: int, tariff: float, scored: bool):
     return update
 
 
+def newest_per_meter(rows: DataFrame, n: int) -> DataFrame:
+    """Rows that can be among a meter's newest ``n``: each task keeps its own newest ones, so that a busy meter ships few."""
+
+    def trim(rows: pd.DataFrame) -> pd.DataFrame:
+        return rows.sort_values(["received_at", "message_id"]).groupby("device_id", sort=False).tail(n)
+
+    def newest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, waiting = None, []
+        for pdf in batches:
+            waiting.append(pdf)
+            # Trimmed only when that can pay, which keeps the work in step with the rows read.
+            if kept is None or sum(map(len, waiting)) >= len(kept):
+                kept, waiting = trim(pd.concat([*([] if kept is None else [kept]), *waiting])), []
+        if kept is not None:
+            yield trim(pd.concat([kept, *waiting]))
+
+    return rows.mapInPandas(newest, rows.schema)
+
+
 def live_monitor(stream: DataFrame, out: str, buffer_size: int = 200, settings: Settings = DEFAULTS,
                  detector=None) -> None:
     """Per meter statistics over its last ``buffer_size`` accepted readings by arrival.
@@ -151,6 +187,8 @@ def live_monitor(stream: DataFrame, out: str, buffer_size: int = 200, settings:
     came in. Without a detector nothing is scored and the status is 'NOT SCORED'.
     """
     accepted = parse_payloads(stream, settings=settings).where("accepted")
+    features = [] if detector is None else [c for c in detector.features if c != "energy"]
+    accepted = newest_per_meter(accepted.select("device_id", "received_at", "message_id", "energy", *features), buffer_size)
     if detector is not None:
         accepted = detector.label(accepted)
     cols = ["device_id", "received_at", "message_id", "energy"] + (["is_anomaly"] if detector is not None else [])
@@ -178,10 +216,22 @@ def live_monitor_batch(messages: DataFrame, buffer_size: int = 200, settings: Se
     )
 
 
-def score_stream(stream: DataFrame, detector, out: str, settings: Settings = DEFAULTS) -> None:
-    """Score each accepted reading alone with a fitted detector and store it with its status."""
+def score_stream(stream: DataFrame, detector, out: str, store: ReadingsStore | None = None, settings: Settings = DEFAULTS) -> None:
+    """Score each accepted reading alone with a fitted detector and store it with its status.
+
+    The readings store (``out/store`` unless given) gets the readings with their
+    ``anomaly_status``; scores with message ids go to ``out/scored``.
+    """
     if detector is None:
         raise ValueError("a fitted anomaly detector is required")
     accepted = parse_payloads(stream, settings=settings).where("accepted").drop("accepted", "reject_reason")
     labelled = detector.label(accepted)
-    run(labelled.writeStream.foreachBatch(_batch_writer(f"{out}/scored")), f"{out}/_checkpoints/scored")
+    store = store or ReadingsStore(stream.sparkSession, f"{out}/store")
+    checkpoint = f"{out}/_checkpoints/scored"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out}/scored/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        store.append(store.spark.read.schema(batch.schema).parquet(path), store_part(store.spark, checkpoint, batch_id))
+
+    run(labelled.writeStream.foreachBatch(write), checkpoint)
