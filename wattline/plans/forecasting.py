@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.operators import evaluation, forecast
+from wattline.operators import evaluation, forecast, models
 from wattline.operators import features as feat
+from wattline.plans import training
 from wattline.session import output_dir
 from wattline.sources import readers
 
@@ -94,3 +95,31 @@ def forecast_fleet(spark: SparkSession, root: str, model, horizon: int = 24, out
     forecast.forecast_summary(written).write.mode("overwrite").parquet(f"{out}/summary")
     feat.short_history_devices(readings).write.mode("overwrite").parquet(f"{out}/skipped")
     return written
+
+
+def forecast_with_fitted_model(spark: SparkSession, root: str, model_path: str | None = None, horizon: int = 24, out: str | None = None) -> DataFrame:
+    """Forecast every meter with the model that the training job selected and saved.
+
+    ``model_path`` names its folder; without one, the training job runs first. The
+    model is loaded, never refitted, and a missing or damaged one raises
+    ``ModelNotAvailableError``. Meters with too little history go to ``out/skipped``.
+    """
+    path = model_path or training.saved_model(spark, root)
+    name = models.load_metadata(spark, path)["model_name"]
+    readings = _processed(spark, root)
+    out = out or output_dir(spark, "fitted-forecast")
+    feat.short_history_devices(readings).write.mode("overwrite").parquet(f"{out}/skipped")
+    forecasts = forecast.recursive_forecast(readings, models.load_step_model(spark, path), horizon)
+    return forecasts.withColumn("model", F.lit(name))
+
+
+def forecast_error_by_horizon(spark: SparkSession, root: str, model, horizon: int = 24) -> DataFrame:
+    """How forecast errors grow with the horizon, over forecasts from every past reading."""
+    return forecast.error_by_horizon(forecast.horizon_errors(_processed(spark, root), test_rows(spark, root), model, horizon))
+
+
+def forecast_intervals(spark: SparkSession, root: str, model, horizon: int = 24, coverage: float = 0.9) -> DataFrame:
+    """Forecasts with the interval that the meter's own past errors span at each step."""
+    readings = _processed(spark, root)
+    errors = forecast.horizon_errors(readings, test_rows(spark, root), model, horizon)
+    return forecast.forecast_intervals(forecast.recursive_forecast(readings, model, horizon), errors, coverage)
