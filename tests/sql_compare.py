@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("meter_readings", "processed_readings", "stored_readings", "sensor_messages")
+TABLES = ("meter_readings", "processed_readings", "stored_readings", "sensor_messages", "fleet_store")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

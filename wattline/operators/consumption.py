@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.functions.columns import calendar_day, hour_bucket, month_start, week_end
+from wattline.functions.columns import calendar_day, hour_bucket, month_start, nan_to_null, week_end
 
 WEEKDAY_NAMES = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
@@ -151,3 +151,21 @@ def period_peaks(df: DataFrame, by: tuple[str, ...] = ("device_id",)) -> DataFra
         F.min_by(F.struct("period_label", "energy_kwh", "max_power_w"), F.struct(-F.col("energy_kwh"), F.col("period_label"))).alias("b")
     )
     return best.select(*by, "grain", "b.period_label", "b.energy_kwh", "b.max_power_w")
+
+
+def fleet_peak_contribution(df: DataFrame) -> DataFrame:
+    """Per month, the hour in which all meters together used most energy, and each meter's part in it.
+
+    NaN energy adds nothing. Meters without a reading in the peak hour contribute 0.
+    The readings are summed per (meter, hour) once; all else follows from that table.
+    """
+    energy = F.coalesce(F.sum(nan_to_null("energy")), F.lit(0.0))
+    by_meter = df.groupBy("device_id", hour_bucket("timestamp", 1).alias("hour")).agg(energy.alias("kwh")).withColumn("month", month_start("hour"))
+    fleet = by_meter.groupBy("month", "hour").agg(F.round(F.sum("kwh"), 5).alias("fleet_kwh"))
+    peaks = fleet.groupBy("month").agg(F.min_by(F.struct("hour", "fleet_kwh"), F.struct(-F.col("fleet_kwh"), F.col("hour"))).alias("peak"))
+    meters = by_meter.join(peaks, "month").groupBy("month", "device_id").agg(
+        F.first("peak").alias("peak"), F.max("kwh").alias("own_peak_kwh"),
+        F.sum(F.when(F.col("hour") == F.col("peak.hour"), F.col("kwh")).otherwise(0.0)).alias("device_kwh"),
+    )
+    share = F.when(F.col("peak.fleet_kwh") != 0, F.lit(100.0) * F.col("device_kwh") / F.col("peak.fleet_kwh"))
+    return meters.select("month", "device_id", F.col("peak.hour").alias("peak_hour"), "peak.fleet_kwh", "device_kwh", share.alias("share_pct"), "own_peak_kwh")

@@ -53,6 +53,10 @@ def period_peaks(spark: SparkSession, root: str) -> DataFrame:
     return ops.period_peaks(_processed(spark, root))
 
 
+def fleet_peak_contribution(spark: SparkSession, root: str) -> DataFrame:
+    return ops.fleet_peak_contribution(_processed(spark, root))
+
+
 def history_report(spark: SparkSession, root: str, start_date: str = "2024-10-01", end_date: str = "2025-03-31") -> DataFrame:
     """Consumption summary and peak analysis per meter over whole days in a date range."""
     rows = selection.readings_on_dates(_processed(spark, root), start_date, end_date)
@@ -179,3 +183,15 @@ TARIFF_SENSITIVITY_SQL = (
     "round_even(avg_daily_kwh * 365e0 * rate * 1e2, 0) / 1e2 AS yearly_cost "
     f"FROM ({CONSUMPTION_SUMMARY_SQL}) CROSS JOIN (VALUES (4.0e0), (6.0e0), (8.0e0), (10.0e0), (12.0e0)) AS r(rate)"
 )
+
+FLEET_PEAK_CONTRIBUTION_SQL = """
+WITH by_meter AS (
+    SELECT device_id, date_trunc('hour', "timestamp") AS hour, date_trunc('month', "timestamp")::TIMESTAMP AS month,
+        coalesce(sum(energy) FILTER (WHERE NOT isnan(energy)), 0) AS kwh
+    FROM processed_readings GROUP BY ALL
+), fleet AS (SELECT month, hour, round(sum(kwh), 5) AS fleet_kwh FROM by_meter GROUP BY ALL
+), peaks AS (SELECT month, hour AS peak_hour, fleet_kwh FROM fleet QUALIFY row_number() OVER (PARTITION BY month ORDER BY fleet_kwh DESC, hour) = 1)
+SELECT month, device_id, peak_hour, fleet_kwh, coalesce(sum(kwh) FILTER (WHERE hour = peak_hour), 0) AS device_kwh,
+    CASE WHEN fleet_kwh <> 0 THEN 100 * coalesce(sum(kwh) FILTER (WHERE hour = peak_hour), 0) / fleet_kwh END AS share_pct, max(kwh) AS own_peak_kwh
+FROM by_meter JOIN peaks USING (month) GROUP BY month, device_id, peak_hour, fleet_kwh
+"""

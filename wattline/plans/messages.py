@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from wattline.functions.columns import calendar_day, parse_reading_time, whole_second
 from wattline.operators import payloads
-from wattline.plans.anomaly import fit_detector
+from wattline.operators.anomaly import IsolationForestDetector
+from wattline.plans.anomaly import saved_detector
 from wattline.session import checkpoint_root, output_dir
 from wattline.settings import MEASUREMENTS
 from wattline.sources import readers
@@ -82,9 +83,20 @@ def live_monitor(spark: SparkSession, root: str, out: str | None = None) -> Data
     return jobs.latest_per_key(spark.read.parquet(f"{out}/live"), ["device_id"])
 
 
+def live_anomaly_monitor(spark: SparkSession, root: str, detector_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Per meter, how many of its newest streamed readings a saved detector finds abnormal.
+
+    ``detector_path`` names the detector's folder; without one, the anomaly job runs first.
+    """
+    detector = IsolationForestDetector.load(spark, detector_path or saved_detector(spark, root))
+    out = out or output_dir(spark, "live-anomalies")
+    jobs.live_monitor(_stream(spark, root), out, detector=detector)
+    return jobs.latest_per_key(spark.read.parquet(f"{out}/live"), ["device_id"])
+
+
 def score_stream_anomalies(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Fit the detector on cleaned readings, then score every accepted streamed reading."""
-    detector = fit_detector(spark, root)
+    """Score every accepted streamed reading with the detector that the anomaly job saved."""
+    detector = IsolationForestDetector.load(spark, saved_detector(spark, root))
     out = out or output_dir(spark, "scored")
     jobs.score_stream(_stream(spark, root), detector, out)
     return spark.read.parquet(f"{out}/scored").select(

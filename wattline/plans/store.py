@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import month_start, parse_reading_time
-from wattline.operators import profiling, selection
+from wattline.operators import profiling, reconciliation, selection
+from wattline.operators.cleaning import clean_readings
 from wattline.plans import sqlparts as sq
-from wattline.sources import readers
+from wattline.session import output_dir
+from wattline.sources import exports, readers
+from wattline.sources.store import STORED_COLUMNS, ReadingsStore
 
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
@@ -67,9 +70,6 @@ ANOMALY_RATE_BY_DEVICE_SQL = (
 
 def store_reset(spark: SparkSession, root: str, actions: tuple[str, ...] = ("create", "clear")) -> DataFrame:
     """Run store actions in order on a store holding the stored readings; one row per action."""
-    from wattline.session import output_dir
-    from wattline.sources.store import ReadingsStore
-
     st = ReadingsStore(spark, output_dir(spark, "store"))
     st.create()
     st.load(_stored(spark, root))
@@ -84,21 +84,15 @@ def store_reset(spark: SparkSession, root: str, actions: tuple[str, ...] = ("cre
 
 def store_readings_batch(spark: SparkSession, root: str) -> DataFrame:
     """Append the cleaned readings to a new readings store; returns the appended rows."""
-    from wattline.session import output_dir
-    from wattline.sources.store import STORED_COLUMNS, ReadingsStore
-
     processed = readers.read_processed(spark, readers.table_path(root, "processed_readings"))
     return ReadingsStore(spark, output_dir(spark, "store")).append(processed).select(*STORED_COLUMNS)
 
 
 def write_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Write the cleaned readings to a folder twice (replacing), then read them back."""
-    from wattline.session import output_dir
-
+    """Write the cleaned readings to a folder, replacing what it held, then read them back."""
     processed = readers.read_processed(spark, readers.table_path(root, "processed_readings"))
     target = output_dir(spark, "readings")
-    for _ in range(2):
-        processed.write.mode("overwrite").parquet(target)
+    processed.write.mode("overwrite").parquet(target)
     return readers.read_processed(spark, target)
 
 
@@ -106,5 +100,58 @@ def read_clean_readings(spark: SparkSession, root: str) -> DataFrame:
     return readers.read_clean_readings(spark, readers.table_path(root, "processed_readings"))
 
 
+def export_readings_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export the cleaned readings as CSV files under ``out`` and read them back."""
+    processed = readers.read_processed(spark, readers.table_path(root, "processed_readings"))
+    out = out or output_dir(spark, "csv-export")
+    exports.export_csv(processed, out)
+    return exports.read_exported_csv(spark, out, readers.PROCESSED_SCHEMA)
+
+
+def _cleaned(spark: SparkSession, root: str) -> DataFrame:
+    return clean_readings(readers.read_raw_readings(spark, readers.table_path(root, "meter_readings")))
+
+
+def interval_energy_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Energy of the raw deliveries against the store of the same meters, per meter and day."""
+    return reconciliation.reconcile_energy(_cleaned(spark, root), readers.read_stored(spark, readers.table_path(root, "fleet_store")))
+
+
+def backfill(store: ReadingsStore, cleaned: DataFrame) -> DataFrame:
+    """Append the cleaned readings that the store lacks; returns them as they were delivered.
+
+    They are written down first: what is appended is then what was found missing, however often a task runs.
+    """
+    path = output_dir(store.spark, "missing-readings")
+    reconciliation.missing_readings(cleaned, store.read()).write.parquet(path)
+    missing = store.spark.read.schema(cleaned.schema).parquet(path)
+    store.append(missing)
+    return missing
+
+
+def backfill_store(spark: SparkSession, root: str) -> DataFrame:
+    """Repair a store that holds ``fleet_store`` from the raw deliveries of the same meters."""
+    store = ReadingsStore(spark, output_dir(spark, "store"))
+    store.load(readers.read_stored(spark, readers.table_path(root, "fleet_store")))
+    return backfill(store, _cleaned(spark, root))
+
+
 WRITE_READINGS_SQL = "SELECT * FROM processed_readings"
 READ_CLEAN_READINGS_SQL = "SELECT * FROM processed_readings"
+EXPORT_READINGS_CSV_SQL = "SELECT * FROM processed_readings"
+
+INTERVAL_ENERGY_RECONCILIATION_SQL = f"""
+WITH delivered AS (
+    SELECT device_id, date_trunc('day', "timestamp")::TIMESTAMP AS day, count(*) AS n, coalesce(sum(energy), 0) AS kwh FROM ({sq.CLEANED}) GROUP BY ALL
+), held AS (
+    SELECT device_id, date_trunc('day', ts)::TIMESTAMP AS day, count(*) AS n, coalesce(sum(energy) FILTER (WHERE NOT isnan(energy)), 0) AS kwh
+    FROM (SELECT device_id, energy, {_TS} AS ts FROM fleet_store) WHERE ts IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(d.device_id, h.device_id) AS device_id, coalesce(d.day, h.day) AS day, coalesce(d.n, 0) AS delivered_rows, coalesce(h.n, 0) AS stored_rows,
+    coalesce(d.kwh, 0) AS delivered_kwh, coalesce(h.kwh, 0) AS stored_kwh, d.n IS NULL OR h.n IS NULL OR abs(h.kwh - d.kwh) > 0.02e0 * d.kwh AS disagrees
+FROM delivered d FULL JOIN held h ON d.device_id IS NOT DISTINCT FROM h.device_id AND d.day = h.day
+"""
+
+BACKFILL_STORE_SQL = f"""
+SELECT * FROM ({sq.CLEANED}) c WHERE NOT EXISTS (SELECT 1 FROM (SELECT device_id, {_TS} AS ts FROM fleet_store) h WHERE h.device_id = c.device_id AND h.ts = c."timestamp")
+"""
