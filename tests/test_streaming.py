@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import payloads
 from wattline.sources import readers
+from wattline.sources.store import ReadingsStore
 from wattline.streaming import jobs
 
 
@@ -88,3 +89,48 @@ def test_stream_scores_equal_batch_labels(spark, messages, data_dir, tmp_path):
     want = batch.select("message_id", "received_at", "anomaly_score", "anomaly_status")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_live_anomalies_equal_the_stream_scores(spark, messages, data_dir, tmp_path):
+    from wattline.operators import anomaly
+
+    processed = readers.read_processed(spark, os.path.join(data_dir, "sf0.001", "processed_readings.parquet"))
+    detector = anomaly.fit_isolation_forest(processed, n_estimators=20)
+    out = _run_in_two_halves(spark, messages, tmp_path, lambda s, o: jobs.live_monitor(s, o, buffer_size=7, detector=detector))
+    got = jobs.latest_per_key(spark.read.parquet(f"{out}/live"), ["device_id"]).toPandas().set_index("device_id")
+    scored = detector.label(payloads.accepted_readings(spark.createDataFrame(messages, readers.MESSAGE_SCHEMA))).toPandas()
+    newest = scored.sort_values(["received_at", "message_id"]).groupby("device_id").tail(7).groupby("device_id")
+    assert (got.anomaly_count == newest.is_anomaly.sum()[got.index]).all() and (got.n_readings == newest.size()[got.index]).all()
+    assert (got.latest_status == newest.anomaly_status.last()[got.index]).all()
+
+
+def test_batches_and_streams_share_a_store(spark, data_dir, tmp_path):
+    from wattline.operators import profiling
+    from wattline.plans import messages as plans
+
+    root, out = os.path.join(data_dir, "sf0.001"), str(tmp_path / "out")
+    table = lambda name: spark.read.parquet(f"{root}/{name}.parquet")
+    judged = payloads.parse_payloads(readers.read_messages(spark, f"{root}/sensor_messages.parquet"))
+    accepted = judged.where("accepted")
+    want = table("stored_readings").count() + table("processed_readings").count() + accepted.count()
+    for _ in range(2):  # the second run resumes the stream and repeats the batches
+        rows = plans.shared_store(spark, root, out).read()
+        assert rows.count() == rows.select("id").distinct().count() == want
+    assert profiling.store_summary(rows).agg(F.sum("n_readings")).first()[0] == want
+    earlier = table("stored_readings")
+    assert earlier.exceptAll(rows).count() == 0
+    assert spark.read.parquet(f"{out}/quarantine").count() == judged.where("NOT accepted").count() > 0
+
+
+def test_a_repeated_micro_batch_adds_nothing(spark, messages, tmp_path):
+    """The last batch runs again when its commit in the checkpoint was lost (here: taken away by the test)."""
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write_parts(spark, messages, src, [(0, list(range(len(messages))))])
+    stream = lambda: spark.readStream.schema(readers.MESSAGE_SCHEMA).parquet(f"{src}/*")
+    jobs.ingest(stream(), out)
+    store = ReadingsStore(spark, f"{out}/store")
+    n = store.count()
+    for f in (tmp_path / "out/_checkpoints/ingest/commits").glob("*0*"):
+        f.unlink()
+    jobs.ingest(stream(), out)
+    assert store.count() == n > 0
