@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bag_minhash, class_ngrams, content_sort, mixing, personal_data, piece_counts, repeated_strings, secret_scan, toxicity, winnowing
+from wattline.llm import bag_minhash, class_ngrams, content_sort, mixing, personal_data, piece_counts, repeated_strings, secret_scan, sharding, toxicity, winnowing
 from wattline.llm.common import id_remainder, read_table
 
 TOXIC_FROM = 0.7
@@ -82,3 +82,11 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     found = repeated_strings.repeated_strings(read_table(spark, root, "documents"))
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def byte_shards(spark: SparkSession, root: str, shards: int = 8) -> DataFrame:
+    """Deal all documents into shards of nearly equal bytes; law and grown_shard belong to results of other sharding rules too."""
+    docs = read_table(spark, root, "documents")
+    # The checksum is taken first, so that only narrow rows have to move.
+    narrow = docs.select("doc_id", "text", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return sharding.shard_by_bytes(narrow, shards).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
