@@ -18,6 +18,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = "01234567"
 #: The strings one edit away from a word take space that grows with the square of its length. Longer words are found by their halves.
 LISTED_LENGTH = 40
+#: Reduced words whose strings one task lists, and pairs of reduced words that one task compares.
+LISTED_PER_TASK, COMPARED_PER_TASK = 4_000, 100_000
 
 
 def words_of(docs: DataFrame, min_length: int = 6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -42,14 +44,20 @@ def one_edit_strings(word: Column) -> Column:
     return F.array_distinct(F.concat(inserted, replaced, deleted))
 
 
+def _spread(staged: DataFrame, rows_per_task: int) -> DataFrame:
+    """A small table that causes much work, dealt to many tasks; its few files alone would make one."""
+    return staged.repartition(1 + staged.count() // rows_per_task)
+
+
 def _listed_pairs(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n) of words up to the listed length that meet over the reduced alphabet."""
     short = stage(words.where(F.length("word") <= LISTED_LENGTH).withColumn("reduced", reduced(F.col("word"))), "reduced-words")
     forms = stage(short.select("reduced").distinct(), "reduced-forms")
     others = small_side(forms.withColumnRenamed("reduced", "other"))
-    meeting = stage(forms.select("reduced", F.explode(one_edit_strings(F.col("reduced"))).alias("other")).join(others, "other"), "reduced-pairs")
+    listed = _spread(forms, LISTED_PER_TASK)
+    meeting = stage(listed.select("reduced", F.explode(one_edit_strings(F.col("reduced"))).alias("other")).join(others, "other"), "reduced-pairs")
     near = small_side(short.select(F.col("reduced").alias("other"), F.col("word").alias("near"), F.col("n").alias("near_n")))
-    return small_side(short).join(meeting, "reduced").join(near, "other").select("word", "n", "near", "near_n")
+    return small_side(short).join(_spread(meeting, COMPARED_PER_TASK), "reduced").join(near, "other").select("word", "n", "near", "near_n")
 
 
 def _long_pairs(words: DataFrame) -> DataFrame:
