@@ -1,4 +1,5 @@
 import random
+import time
 import re
 
 from pyspark.sql import functions as F
@@ -62,6 +63,18 @@ def test_further_secret_kinds(spark):
     assert secret_scan.find_secrets(docs).select(secret_scan.span_list(F.col("secrets"))).first()[0] == "private_key:2:33,forge_token:34:74"
 
 
+def test_long_runs_take_seconds(spark):
+    """Made-up texts of one repeated character or match, which must not cost the square of their length."""
+    texts = ["meet at noon" + " " * 100_000 + "x", "7" * 100_000, "one" + " -" * 50_000, "(" * 100_000 + "at", "at " * 30_000, "0123456789abcdef " * 20_000, "eyJabc" * 20_000, "1." * 50_000]
+    docs = spark.createDataFrame([(t, 0) for t in texts], "text string, secrets int")
+    start = time.monotonic()
+    spans = [r.secrets_ for r in secret_scan.find_secrets(docs).collect()]
+    assert [len(s) for s in spans] == [0, 1, 0, 0, 0, 20_000, 0, 0]
+    assert [(s.start, s.end) for s in spans[5]] == [(17 * i, 17 * i + 16) for i in range(20_000)]
+    assert len(personal_data.find_personal_data(docs).collect()) == len(texts)
+    assert time.monotonic() - start < 40
+
+
 def test_trigram_queries():
     assert secret_scan.trigram_query("AKIA[A-Z0-9]+") == [frozenset({frozenset({"aki", "kia"})})]
     assert secret_scan.trigram_query("[0-9a-f]{16,}") == []
@@ -87,6 +100,10 @@ def test_disguised_personal_data_maps_back(spark):
         "call plus four four two zero seven nine four six oh nine five eight!": ["plus four four two zero seven nine four six oh nine five eight"],
         "host １９２.168.0.1 is up": ["１９２.168.0.1"],
         "we met at the dot of noon": [],
+        "Look at example.com for help": [],
+        "we met at booking.com": [],
+        "mail jane.doe at example.com now": ["jane.doe at example.com"],
+        "or max99   at   example.com": ["max99   at   example.com"],
         "plain a@b.org": ["a@b.org"],
         "hans(at)beispiel.de": ["hans(at)beispiel.de"],
         "frag jane [at] example.com": ["jane [at] example.com"],

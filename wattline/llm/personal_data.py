@@ -17,10 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.common import free_name
+
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_CHARS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: A number is looked at from its first digit only, and never given back in part: long ones cost no more than their length.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
@@ -31,32 +34,36 @@ DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "fo
 LEAST_SPELLED = 7
 
 _DIGIT = "|".join(DIGIT_WORDS)
-_SPELLED = rf"\b(?=[efnopstz])(?:plus[\s-]+)?(?:(?:{_DIGIT})[\s-]+){{{LEAST_SPELLED - 1},}}(?:{_DIGIT})\b"
+_SPELLED = rf"\b(?=[efnopstz])(?:plus[\s-]+)?(?:(?:{_DIGIT})[\s-]++){{{LEAST_SPELLED - 1},}}(?:{_DIGIT})\b"
 #: Without brackets, "at" or "dot" alone counts only ahead of one of these.
 _DOMAIN_ENDS = "com|org|net|edu|gov|info|io|co|de|fr|es|uk|eu"
-_HOST = rf"[a-z0-9-]+(?:(?:\s+dot\s+|\.)[a-z0-9-]+){{0,3}}?(?:\s+dot\s+|\.)(?:{_DOMAIN_ENDS})\b|[a-z0-9-]+\s*[\[({{<]\s*dot\b"
-_AT = rf"\s*[\[({{<]\s*at\s*[\])}}>]\s*|(?<=[a-z0-9])\s+at\s+(?={_HOST})"
-_DOT = rf"\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[a-z0-9])\s+dot\s+(?=(?:[a-z0-9-]+(?:\s+dot\s+|\.)){{0,3}}(?:{_DOMAIN_ENDS})\b)"
+_SPELLED_DOT = r"\s++dot\s++"
+_HOST = rf"[a-z0-9-]+(?:(?:{_SPELLED_DOT}|\.)[a-z0-9-]+){{0,3}}?(?:{_SPELLED_DOT}|\.)(?:{_DOMAIN_ENDS})\b|[a-z0-9-]+\s*+[\[({{<]\s*+dot\b"
+_AT = rf"\s*+[\[({{<]\s*+at\s*+[\])}}>]\s*+|(?<=[a-z0-9])(?P<bare>\s++at\s++)(?={_HOST})"
+_DOT = rf"\s*+[\[({{<]\s*+dot\s*+[\])}}>]\s*+|(?<=[a-z0-9]){_SPELLED_DOT}(?=(?:[a-z0-9-]+(?:{_SPELLED_DOT}|\.)){{0,3}}(?:{_DOMAIN_ENDS})\b)"
 #: With both "at" and "dot" spelled out any ending will do, but "at the dot of noon" is no address.
-_LABELS = r"[a-z0-9-]+(?:\.[a-z0-9-]+)*"
+_LABELS = r"[a-z0-9-]++(?:\.[a-z0-9-]++)*+"
 _ADDRESS = (
-    r"(?:\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9])\s+at\s+(?!(?:the|an?|this|that|each|every|any|one|polka)\s+dot\b))"
-    rf"(?P<host>{_LABELS}(?:\s+dot\s+{_LABELS})*\s+dot\s+(?:[a-z0-9-]+\.)*(?!(?:{_DIGIT})\b)[a-z]{{2,}})\b"
+    r"(?:\s*+[\[({<]\s*+at\s*+[\])}>]\s*+|(?<=[a-z0-9])\s++at\s++(?!(?:the|an?|this|that|each|every|any|one|polka)\s++dot\b))"
+    rf"(?P<host>{_LABELS}(?:{_SPELLED_DOT}{_LABELS})*{_SPELLED_DOT}(?:[a-z0-9-]+\.)*(?!(?:{_DIGIT})\b)[a-z]{{2,}})\b"
 )
+#: "Look at example.com" names a site. Ahead of a plain domain, a bare "at" needs a word before it that looks like a mailbox.
+_PLAIN_DOMAIN = re.compile(r"[a-z0-9-]+(?:\.[a-z0-9-]+)+", re.IGNORECASE)
+_MAILBOX = re.compile(r"[a-z0-9][._+%-][a-z0-9]|[a-z][0-9]", re.IGNORECASE)
 _WIDE = "！-～"
-#: Looked for first, as most white space is followed by neither.
-_AHEAD = r"(?=\s*[\[({<]?\s*(?:at|dot)\b)"
+#: Looked for first, as most white space is followed by neither. White space is looked at once, from its first character.
+_AHEAD = r"(?:(?<!\s)(?=\s)|(?=[\[({<]))(?=\s*+[\[({<]?\s*+(?:at|dot)\b)"
 DISGUISE = re.compile(f"(?P<spelled>{_SPELLED})|{_AHEAD}(?:{_ADDRESS}|(?P<at>{_AT})|(?P<dot>{_DOT}))|(?P<alike>[{''.join(LOOKALIKES)}{_WIDE}])", re.IGNORECASE)
 _ALIKE = re.compile(f"[{''.join(LOOKALIKES)}{_WIDE}]")
 #: Without one of these, no "at" or "dot" is a disguise.
-_AT_OR_DOT = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]|\s(?:at|dot)\s", re.IGNORECASE)
+_AT_OR_DOT = re.compile(r"[\[({<]\s*+(?:at|dot)\s*+[\])}>]|\s(?:at|dot)\s", re.IGNORECASE)
 
 #: Within numbers, every spelled digit and every "dot" ahead of a digit is put back.
-_NUMBER_DOT = rf"\s*[\[({{<]\s*dot\s*[\])}}>]\s*|(?<=[a-z0-9{_WIDE}])\s+dot\s+(?=[0-9０-９]|(?:{_DIGIT})\b)"
+_NUMBER_DOT = rf"\s*+[\[({{<]\s*+dot\s*+[\])}}>]\s*+|(?<=[a-z0-9{_WIDE}]){_SPELLED_DOT}(?=[0-9０-９]|(?:{_DIGIT})\b)"
 IN_NUMBERS = re.compile(
-    rf"(?P<spelled>\b(?:plus[\s-]+)?(?:(?:{_DIGIT})[\s-]+)*(?:{_DIGIT})\b|\bplus[\s-]+(?=[0-9０-９]))|(?P<host>(?!))|(?P<at>(?!))|{_AHEAD}(?P<dot>{_NUMBER_DOT})|(?P<alike>[{_WIDE}])", re.IGNORECASE
+    rf"(?P<spelled>\b(?:plus[\s-]++)?(?:(?:{_DIGIT})[\s-]++)*(?:{_DIGIT})\b|\bplus[\s-]++(?=[0-9０-９]))|(?P<host>(?!))|(?P<at>(?P<bare>(?!)))|{_AHEAD}(?P<dot>{_NUMBER_DOT})|(?P<alike>[{_WIDE}])", re.IGNORECASE
 )
-_BETWEEN = r"[\s().\[\]{}<>-]+"
+_BETWEEN = r"[\s().\[\]{}<>-]++"
 #: In lower case: a spelled piece next to a digit, or a "dot" ahead of a spelled digit.
 _MIXED_NUMBER = re.compile(
     rf"\b(?=[defnopstz])(?:{_DIGIT}|plus|dot){_BETWEEN}[0-9０-９]|[0-9０-９]{_BETWEEN}(?:{_DIGIT}|dot)\b|\bdot{_BETWEEN}(?:{_DIGIT})\b"
@@ -102,6 +109,8 @@ def normalise(text: str, disguise: re.Pattern[str] = DISGUISE) -> tuple[str, lis
     """The text without disguises, and (new start, new end, old start, old end) of each rewritten piece."""
     parts, pieces, at, length = [], [], 0, 0
     for m in disguise.finditer(text):
+        if m["bare"] and _PLAIN_DOMAIN.match(text, m.end()) and not _MAILBOX.search(text[max(0, m.start() - 64) : m.start()].split()[-1]):
+            continue
         if m["spelled"]:
             words = re.findall(r"[a-z]+", m[0].lower())
             new = "".join("+" if w == "plus" else DIGIT_WORDS[w] for w in words)
@@ -166,7 +175,8 @@ def all_spans(text: str) -> tuple[list[Span], list[Span]]:
 def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str = "personal_data") -> DataFrame:
     """``docs`` with an array of (kind, start, end, disguised), sorted by kind and start.
 
-    Positions count code points; ``end`` is exclusive. Null and empty texts have none.
+    Positions count code points; ``end`` is exclusive. Null and empty texts have none. If
+    ``docs`` has a column ``spans_col``, underscores are added to the new one.
     """
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,disguised:boolean>>")
@@ -178,4 +188,4 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", spans_col: str =
             rows.append([{"kind": KINDS[k], "start": a, "end": b, "disguised": d} for k, a, b, d in both])
         return pd.Series(rows, dtype=object)
 
-    return docs.withColumn(spans_col, find(docs[text_col]))
+    return docs.withColumn(free_name(docs, spans_col), find(docs[text_col]))

@@ -1,10 +1,10 @@
 """Secrets in texts, found with regular expressions behind a trigram index.
 
 For each rule a Boolean query over trigrams follows from its expression: which
-trigrams every match must contain. The index holds, for each document, the set of
-trigrams (of those that any rule asks for) as bits beside the text. Looking up the
-postings is then a bitwise test, no text moves, and the expression itself runs only
-on documents that pass. Rules without mandatory trigrams run on every document.
+trigrams every match must contain. The inverted index lists, for each trigram that some
+rule asks for, the texts that hold it. Intersecting these postings leaves the candidates
+of each rule, and the expression itself runs only on them. Rules without
+mandatory trigrams run on every text.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattline.llm.common import free_name, small_side, stage
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -36,13 +38,15 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("forge_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abps]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 
 #: A disjunction of conjunctions of trigrams.
 Clause = frozenset[frozenset[str]]
 #: Alternatives that are spelled out before a query gives up on being exact.
 MAX_STRINGS = 16
+#: Matches whose positions are added up together.
+BLOCK = 256
 
 
 def trigram_query(pattern: str) -> list[Clause]:
@@ -94,58 +98,76 @@ def trigram_query(pattern: str) -> list[Clause]:
     return clauses
 
 
-def trigram_bits(text: Column, trigrams: Sequence[str]) -> Column:
-    """The index entry of a text: which of the trigrams it holds, 62 to a number."""
-    lower = F.lower(text)
-    words = [trigrams[i : i + 62] for i in range(0, len(trigrams), 62)] or [[]]
-    return F.array(*(reduce(lambda a, b: a.bitwiseOR(b), (F.when(F.contains(lower, F.lit(t)), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, t in enumerate(word)), F.lit(0).cast("long")) for word in words))
+def postings(texts: DataFrame, trigrams: Sequence[str]) -> DataFrame:
+    """The inverted index: (trigram, text_key) for each of the numbered trigrams that a text (text_key, text) holds in lower case."""
+    lower = F.lower("text")
+    held = F.array_compact(F.array(*(F.when(F.contains(lower, F.lit(t)), F.lit(i)) for i, t in enumerate(trigrams))))
+    return texts.select(F.explode(held).alias("trigram"), "text_key")
 
 
-def may_match(bits: Column, trigrams: Sequence[str], query: list[Clause]) -> Column:
-    """Whether the index entry satisfies a query."""
+def candidates(index: DataFrame, trigrams: Sequence[str], queries: Sequence[list[Clause]]) -> DataFrame:
+    """(candidate_key, rules): for each text in the index, the numbers of the rules whose query its postings satisfy."""
+    held = F.col("held")
 
-    def holds(needed: frozenset[str]) -> Column:
-        masks: dict[int, int] = {}
-        for t in needed:
-            at = trigrams.index(t)
-            masks[at // 62] = masks.get(at // 62, 0) | 1 << at % 62
-        return reduce(lambda a, b: a & b, (F.get(bits, F.lit(w)).bitwiseAND(F.lit(m)) == m for w, m in sorted(masks.items())))
+    def holds(query: list[Clause]) -> Column:
+        every = lambda needed: F.size(F.array_except(F.array(*(F.lit(trigrams.index(t)) for t in sorted(needed))), held)) == 0
+        return reduce(lambda a, b: a & b, (reduce(lambda a, b: a | b, map(every, sorted(clause, key=sorted))) for clause in query))
 
-    return reduce(lambda a, b: a & b, (reduce(lambda a, b: a | b, map(holds, sorted(c, key=sorted))) for c in query), F.lit(True))
+    met = F.array_compact(F.array(*(F.when(holds(q), F.lit(i)) for i, q in enumerate(queries) if q)))
+    texts = index.groupBy("text_key").agg(F.collect_set("trigram").alias("held"))
+    return texts.select(F.col("text_key").alias("candidate_key"), met.alias("rules")).where(F.size("rules") > 0)
 
 
 def _spans(text: Column, rule: Rule, order: int) -> Column:
-    """Spans of one rule as (start, order, end, kind): lengths of matches and of the gaps between them add up to positions."""
+    """Spans of one rule as (start, order, end, kind): lengths of matches and of the gaps between them add up to positions.
+
+    They are added up by blocks, first the blocks' lengths and then the matches within
+    each, so a list that grows is never longer than a block or the number of blocks.
+    """
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     good = lambda m: F.length(F.regexp_extract(m, rule.pattern, rule.value)) >= rule.min_value if rule.min_value else F.lit(True)
     parts = F.arrays_zip(
         F.transform(F.split(text, rule.pattern, -1), lambda g: F.length(g)).alias("gap"),
         F.transform(matches, lambda m: F.struct(F.length(m).alias("n"), good(m).alias("good"))).alias("match"),
     )
+    length = lambda part: part["gap"] + F.coalesce(part["match"]["n"], F.lit(0))
     span = lambda start, end: F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(rule.kind).alias("kind"))
     none = F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
 
+    def add_block(state: Column, block: Column) -> Column:
+        end = F.aggregate(block, state["at"], lambda at, part: at + length(part))
+        return F.struct(end.alias("at"), F.concat(state["found"], F.array(F.struct(state["at"].alias("at"), block.alias("parts")))).alias("found"))
+
     def add(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["match"]["n"], F.lit(0))
+        start, end = state["at"] + part["gap"], state["at"] + length(part)
         return F.struct(end.alias("at"), F.when(part["match"]["good"], F.concat(state["found"], F.array(span(start, end)))).otherwise(state["found"]).alias("found"))
 
-    return F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda s: s["found"])
+    def in_blocks(parts: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / BLOCK).cast("int")), lambda i: F.slice(parts, i * BLOCK + 1, F.lit(BLOCK)))
+        placed = F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.slice(F.transform(blocks, lambda b: F.struct(F.lit(0).alias("at"), b.alias("parts"))), 1, 0).alias("found")), add_block, lambda s: s["found"])
+        return F.flatten(F.transform(placed, lambda b: F.aggregate(b["parts"], F.struct(b["at"].alias("at"), none.alias("found")), add, lambda s: s["found"])))
+
+    # The one-element array keeps the matches from being searched for again wherever they are used.
+    return F.flatten(F.transform(F.array(parts), in_blocks))
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, text_col: str = "text", spans_col: str = "secrets") -> DataFrame:
     """``docs`` with an array of (start, order, end, kind), sorted by start and the order of the rules.
 
     Positions count code points; ``end`` is exclusive. Matches of one rule do not
-    overlap. Null and empty texts have none.
+    overlap. Null and empty texts have none. If ``docs`` has a column ``spans_col``, underscores are
+    added to the new one. Texts meet the index by a hash; texts that share one can only add candidates.
     """
     queries = [trigram_query(r.pattern) for r in rules]
     trigrams = sorted({t for q in queries for c in q for s in c for t in s})
     text, none = F.coalesce(docs[text_col], F.lit("")), F.array().cast("array<struct<start:int,order:int,end:int,kind:string>>")
-    names = docs.columns
-    indexed = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), text.alias("text"), trigram_bits(text, trigrams).alias("bits"))
-    found = [F.when(may_match(F.col("bits"), trigrams, q), _spans(F.col("text"), r, i)).otherwise(none) for i, (r, q) in enumerate(zip(rules, queries, strict=True))]
-    return indexed.select("row", F.array_sort(F.concat(*found)).alias("spans")).select(*(F.col("row")[c].alias(c) for c in names), F.col("spans").alias(spans_col))
+    names, output = docs.columns, free_name(docs, spans_col)
+    keyed = docs.select(F.struct(*(docs[c] for c in names)).alias("row"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    if trigrams:
+        found = small_side(stage(candidates(postings(keyed, trigrams), trigrams, queries), "secret-candidates"))
+        keyed = keyed.join(found, F.col("text_key") == F.col("candidate_key"), "left")
+    spans = [F.when(F.array_contains("rules", F.lit(i)), _spans(F.col("text"), r, i)).otherwise(none) if q else _spans(F.col("text"), r, i) for i, (r, q) in enumerate(zip(rules, queries, strict=True))]
+    return keyed.select("row", F.array_sort(F.concat(*spans)).alias("spans")).select(*(F.col("row")[c].alias(c) for c in names), F.col("spans").alias(output))
 
 
 def span_list(spans: Column) -> Column:
