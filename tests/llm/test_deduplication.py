@@ -120,3 +120,36 @@ def test_documents_delivered_twice_stay_once(spark):
     kept = content_sort.drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "d"), (1, "a"), (2, "c"), (3, "b"), (5, ""), (6, "e")]
+
+
+def test_near_duplicates_without_ids_of_their_own(spark):
+    text = lambda k: " ".join(f"{k}w{i}" for i in range(50))
+    rows = [(None, text("a")), (None, text("a") + " end"), (3, text("b")), (3, text("c")), (4, text("c") + " end"), (None, text("b")), (None, text("d")), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(tuple(r) for r in bag_minhash.near_duplicates(docs).collect())
+    assert got == Counter([(None, None, 2, True), (None, None, 2, False), (3, 3, 2, True), (None, 3, 2, False), (3, 3, 2, True), (4, 3, 2, False), (None, None, 1, True), (None, None, 1, True)])
+    assert bag_minhash.drop_near_duplicates(docs).count() == 5
+
+
+def test_shipped_texts_grow_in_step_with_a_group(spark, monkeypatch):
+    """Near copies of one text with some outsiders in their buckets: twice the copies must not ship four times the texts."""
+    monkeypatch.setattr(bag_minhash, "SHINGLES_PER_PART", 2_000)
+    shipped, write = [], bag_minhash.stage
+
+    def counting(df, name):
+        written = write(df, name)
+        if name == "near-duplicate-places" and "low" in written.columns:
+            shipped.append(written.count())
+        return written
+
+    monkeypatch.setattr(bag_minhash, "stage", counting)
+    rng, totals = random.Random(2), []
+    base = _words(rng, 100)
+    for copies in (150, 300):
+        rows = [base[:k] + [f"x{i}"] + base[k + 1 :] for i in range(copies) for k in [rng.randrange(100)]]
+        rows += [base[:70] + _words(rng, 30) for _ in range(10)]
+        docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+        shipped.clear()
+        assert bag_minhash.near_duplicates(docs).agg({"group_size": "max"}).first()[0] >= copies
+        totals.append(sum(shipped))
+    assert 0 < totals[1] < 3 * totals[0]

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import corpus_pipeline
 
@@ -31,3 +32,40 @@ def test_stages_take_effect(spark, tmp_path):
     assert kept[2] == kept[1] - {212}
     assert kept[3] == kept[2] - {213}
     assert kept[4] <= kept[3] and {r.passes for r in docs.collect()} <= {1, 2}
+
+
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def run_stages(spark, rows, labels, benchmark, folder):
+    """What each stage keeps, as (doc_id, text) pairs."""
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(benchmark, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs, kept = spark.read.parquet(f"{folder}/documents.parquet"), []
+    for k, (_, apply) in enumerate(corpus_pipeline.STAGES):
+        apply(spark, docs, str(folder)).write.parquet(f"{folder}/stage{k}")
+        docs = spark.read.parquet(f"{folder}/stage{k}")
+        kept.append(Counter((r.doc_id, r.text) for r in docs.collect()))
+    return kept
+
+
+def test_rows_without_an_id_of_their_own(spark, tmp_path):
+    """Made-up documents: missing ids, one id on two texts, rows delivered twice, empty and very long texts."""
+    rng = random.Random(9)
+    text = lambda n=40: " ".join(f"w{rng.randrange(9000)}" for _ in range(n))
+    question, twice, long = text(30), text(), text(30_000)
+    nameless, shared = [text() for _ in range(3)], text()
+    texts = [(None, t) for t in nameless] + [(5, shared), (5, f"{text(9)} {question}"), (6, twice), (6, twice), (7, None), (8, ""), (9, "?!"), (10, long), (None, question), (None, None)]
+    kept = run_stages(spark, [(i, t, "en", None, 0) for i, t in texts], [(5, 1, 0), (6, 1, 0), (None, 1, 1)], [(1, question), (None, None)], tmp_path)
+    everything = Counter(texts)
+    assert kept[0] == everything
+    assert kept[1] == everything - Counter([(6, twice), (7, None), (None, None)])
+    assert kept[2] == kept[1]
+    assert kept[3] == kept[2] - Counter([texts[4], (None, question)])
+    # A single source is drawn one and a half times, so every document is in the mixture once or twice.
+    assert kept[4] == kept[3]
+
+
+def test_empty_tables_pass_through(spark, tmp_path):
+    assert run_stages(spark, [], [], [], tmp_path) == [Counter()] * 5

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import drop_documents, small_side, stage, text_rows
+from wattline.llm.common import small_side, stage, text_rows, with_row_key
 from wattline.llm.components import connected_components
 
 WORD = re.compile(r"\w+")
@@ -127,25 +127,29 @@ def _band_hashes(times: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Id, hash of the whole bag, its size and the band hashes of every text that has words."""
+    """Id, hash of the whole bag, its size and the band hashes of every text; a text without words has no hashes."""
 
     def finish(ids, bags):
         content = [xxhash.xxh3_128_hexdigest(h.tobytes() + c.astype(np.int64).tobytes()) for h, c in bags]
         return pd.DataFrame({"id": ids, "content": content, "shingles": [int(c.sum()) for _, c in bags], "bands": list(_band_hashes(signatures(bags)))})
 
     for batch in batches:
-        ids, bags, n = [], [], 0
+        ids, bags, wordless, n = [], [], [], 0
         for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
             bag = shingle_bag(text)
             if len(bag[0]):
                 ids.append(doc_id)
                 bags.append(bag)
                 n += len(bag[0])
+            else:
+                wordless.append(doc_id)
             if n >= SHINGLES_PER_BLOCK:
                 yield finish(ids, bags)
                 ids, bags, n = [], [], 0
         if ids:
             yield finish(ids, bags)
+        if wordless:
+            yield pd.DataFrame({"id": wordless, "content": None, "shingles": 0, "bands": [[]] * len(wordless)})
 
 
 def _compare(threshold: float):
@@ -224,22 +228,28 @@ def _compare_blocks(threshold: float):
 def _remaining_links(texts: DataFrame, shared: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
     """Links (a, b) between texts of one bucket that are in different groups so far.
 
-    Texts outside the largest group of a bucket are compared with everything in it. A
-    large bucket is cut into blocks, and each pair of blocks is a task of its own.
+    Texts outside the largest group of a bucket ask: they are compared with everything in
+    it. All texts of a large bucket are cut into blocks, those that ask into parts as well, and each
+    part meets each block in a task of its own. A text that does not ask thus goes
+    to one task per part, which is mostly one, however large its group is.
     """
     placed = shared.join(components, "id", "left").select("bucket", "id", "shingles", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"), F.sum("shingles").alias("shingles"))
-    buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("members", "component"))["component"].alias("home"),
-        F.ceil(F.sum("shingles") / SHINGLES_PER_PART).alias("blocks"),
-        F.count(F.lit(1)).alias("parts"),
+    groups = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"), F.sum("shingles").alias("shingles"))
+    blocks_of = lambda shingles: F.ceil(shingles / SHINGLES_PER_PART)
+    home = F.max(F.struct("members", "component", "shingles"))
+    buckets = groups.groupBy("bucket").agg(
+        home["component"].alias("home"), blocks_of(F.sum("shingles")).alias("blocks"), blocks_of(F.sum("shingles") - home["shingles"]).alias("parts"), F.count(F.lit(1)).alias("groups")
     )
-    block = F.pmod(F.xxhash64("id"), "blocks")
-    dealt = placed.join(buckets.where("parts > 1"), "bucket").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    places = stage(
-        dealt.select("bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "component", (F.col("component") != F.col("home")).alias("asks")),
-        "near-duplicate-places",
+    buckets = small_side(stage(buckets.where("groups > 1").drop("groups"), "near-duplicate-buckets"))
+    dealt = placed.join(buckets, "bucket").select(
+        "*", F.pmod(F.xxhash64("id"), "blocks").alias("block"), F.pmod(F.xxhash64("id", F.lit(1)), "parts").alias("part"), (F.col("component") != F.col("home")).alias("asking")
     )
+    upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    meet = lambda part, block: F.struct(part.alias("low"), block.alias("high"))
+    as_answer = F.transform(upto("parts"), lambda p: meet(p, F.col("block")))
+    as_asking = F.when(F.col("asking"), F.transform(upto("blocks"), lambda b: meet(F.col("part"), b))).otherwise(F.slice(as_answer, 1, 0))
+    places = dealt.select("bucket", "id", "component", "asking", "part", F.explode(F.array_union(as_answer, as_asking)).alias("at"))
+    places = stage(places.select("bucket", "at.low", "at.high", "id", "component", (F.col("asking") & (F.col("part") == F.col("at.low"))).alias("asks")), "near-duplicate-places")
     rows = texts.join(small_side(places), texts["doc_id"] == places["id"]).select("bucket", "low", "high", "id", "component", "asks", "text")
     sorted_rows = rows.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
     return stage(sorted_rows.mapInPandas(_compare_blocks(threshold), "a bigint, b bigint"), "near-duplicate-links")
@@ -258,36 +268,53 @@ def _groups_in_buckets(texts: DataFrame, shared: DataFrame, threshold: float) ->
     return components if more.isEmpty() else stage(connected_components(components.union(more)), "near-duplicate-components")
 
 
+def _groups_of_rows(rows: DataFrame, threshold: float) -> DataFrame:
+    """(id, group_id, group_size, kept) of every row (id, doc_id, text), ``id`` being unique."""
+    texts = rows.select(F.col("id").alias("doc_id"), "text")
+    signed = stage(texts.mapInPandas(_sign, "id bigint, content string, shingles bigint, bands array<bigint>"), "near-duplicate-signatures")
+    # Tables of groups hold only those with several members, and are written down before they are
+    # joined, so that the rows of a large group can be split over tasks.
+    equal = signed.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    equal = small_side(stage(equal.select(F.col("content").alias("of_content"), "node"), "near-duplicate-copies"))
+    nodes = signed.join(equal, F.col("content") == F.col("of_content"), "left").withColumn("node", F.coalesce("node", "id"))
+    by_band = nodes.where("id = node").select("id", "shingles", F.explode("bands").alias("bucket")).distinct()
+    by_band = stage(by_band, "near-duplicate-bands")
+    company = by_band.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
+    shared = stage(by_band.join(company, "bucket"), "near-duplicate-buckets")
+    central = shared.groupBy("id").agg(F.sum("company").alias("centrality"))
+    shared = stage(shared.drop("company").join(central, "id"), "near-duplicate-buckets")
+    components = small_side(_groups_in_buckets(texts, shared, threshold).select(F.col("id").alias("member"), "component"))
+
+    placed = nodes.select("id", "node").join(components, F.col("node") == F.col("member"), "left").select("id", F.coalesce("component", "node").alias("node"))
+    named = stage(placed.join(rows.select("id", "doc_id"), "id"), "near-duplicate-groups")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "id"))
+    groups = named.groupBy("node").agg(first.alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = small_side(stage(groups.select(F.col("node").alias("of_node"), "first", "n"), "near-duplicate-groups"))
+    alone = F.col("n").isNull()
+    return named.join(groups, F.col("node") == F.col("of_node"), "left").select(
+        "id", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("group_id"), F.coalesce("n", F.lit(1)).alias("group_size"), (alone | (F.col("id") == F.col("first.id"))).alias("kept")
+    )
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of texts linked by a weighted Jaccard similarity of ``threshold`` or more.
 
-    Returns one row per id: doc_id, group_id (smallest id of the group), group_size
-    and kept (true for that smallest id). Ids are integers; rows with a null id are
-    left out and rows that repeat an id count once. Texts with equal bags are one
+    Returns one row per input row: doc_id, group_id (smallest id of the group, null if it
+    has none), group_size in rows and kept (true for one row of each group, with that smallest id).
+    Ids may be missing or repeat. Texts with equal bags are one
     node. Texts that agree on a band share a bucket, and its most central text, the one
     with most company in its buckets, is compared with all others first. Texts that stay
     outside the largest group of a bucket are then compared with everything in it, so no
     link within a bucket is lost. Null, empty and wordless texts are alone in their groups.
     """
-    texts = text_rows(docs, id_col, text_col).where("doc_id IS NOT NULL").withColumn("doc_id", F.col("doc_id").cast("bigint"))
-    signed = stage(texts.mapInPandas(_sign, "id bigint, content string, shingles bigint, bands array<bigint>"), "near-duplicate-signatures")
-    nodes = signed.groupBy("content").agg(F.min("id").alias("node"))
-    by_band = signed.join(nodes, "content").where("id = node").select("id", "shingles", F.explode("bands").alias("bucket")).distinct()
-    by_band = stage(by_band, "near-duplicate-bands")
-    company = by_band.groupBy("bucket").agg(F.count(F.lit(1)).alias("company")).where("company > 1")
-    shared = stage(by_band.join(company, "bucket"), "near-duplicate-buckets")
-    central = shared.groupBy("id").agg(F.sum("company").alias("centrality"))
-    shared = stage(shared.drop("company").join(central, "id"), "near-duplicate-buckets")
-    components = _groups_in_buckets(texts, shared, threshold)
-
-    placed = signed.join(nodes, "content").select(F.col("id").alias("doc_id"), "node")
-    placed = placed.join(components, F.col("node") == F.col("id"), "left").select("doc_id", F.coalesce("component", "node").alias("node"))
-    wordless = texts.select("doc_id").join(signed.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
-    placed = stage(placed.union(wordless.select("doc_id", "doc_id")).distinct(), "near-duplicate-groups")
-    groups = placed.groupBy("node").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
-    return placed.join(groups, "node").select("doc_id", "group_id", "group_size", (F.col("doc_id") == F.col("group_id")).alias("kept"))
+    rows, key = with_row_key(text_rows(docs, id_col, text_col), "near-duplicate-texts")
+    rows = rows.withColumnRenamed(key, "id")
+    return rows.select("id", "doc_id").join(_groups_of_rows(rows, threshold), "id").drop("id")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    return drop_documents(docs, near_duplicates(docs, threshold).where(~F.col("kept")).select("doc_id"))
+    keyed, key = with_row_key(docs, "near-duplicate-documents")
+    rows = keyed.select(F.col(key).alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    dropped = _groups_of_rows(rows, threshold).where(~F.col("kept")).select(F.col("id").alias(key))
+    return keyed.join(small_side(stage(dropped, "near-duplicates")), key, "left_anti").select(*docs.columns)

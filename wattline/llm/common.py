@@ -46,11 +46,14 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
-def drop_documents(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Documents whose id is not in the one-column table ``dropped``; all columns stay."""
-    name = free_name(docs, "dropped_id")
-    ids = small_side(stage(dropped.toDF(name).distinct(), "dropped-documents"))
-    return docs.join(ids, docs[id_col] == ids[name], "left_anti")
+def with_row_key(docs: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``docs``, written down with a number that is unique to each row, and the number's column.
+
+    Ids can be missing or repeat, with the same text or another. What is decided about
+    a row finds it again by this number. Only when written down does it stay with its row.
+    """
+    key = free_name(docs, "row_key")
+    return stage(docs.withColumn(key, F.monotonically_increasing_id()), name), key
 
 
 def id_remainder(doc_id: Column, modulus: int) -> Column:

@@ -54,9 +54,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     id_type = rows.schema["doc_id"].dataType.simpleString()
     runs = stage(ordered.mapInArrow(_label_runs, f"doc_id {id_type}, text_sha256 string, copy_no bigint"), "content-runs")
-    # A run may go on in the next task; its parts share the digest.
-    groups = runs.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return runs.join(groups, "text_sha256").select(
+    # A run may go on in the next task; its parts share the digest. Only real groups are
+    # joined, from a table of their own, so that a large group's rows can be split over tasks.
+    groups = runs.groupBy("text_sha256").agg(F.max("doc_id").alias("max_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = small_side(stage(groups.withColumnRenamed("text_sha256", "of_sha256"), "content-groups"))
+    joined = runs.join(groups, F.col("text_sha256") == F.col("of_sha256"), "left")
+    found = joined.select("doc_id", F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("max_id")).alias("keep_id"), F.coalesce("n", F.lit(1)).alias("group_size"), "copy_no", "text_sha256")
+    return found.select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy_no") == 0)).alias("kept"), "text_sha256"
     )
 

@@ -59,6 +59,7 @@ def mix_sources(
     share: float = 1.5,
     max_passes: float = 2.0,
     seed: int = 17,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each of the documents (doc_id, source, size): doc_id, size, source, source_size, target, taken, passes.
 
@@ -66,12 +67,12 @@ def mix_sources(
     draw depends on the id, the text's size and the seed alone, so reruns agree.
     The last document taken is the one whose middle word is still within the
     budget, which keeps a source within half a document of its target. Documents
-    without words take no budget. Rows that repeat an id are documents of their own.
+    without words take no budget. Rows that repeat an id are documents of their own. Columns in ``keep`` stay.
     """
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = F.lit(1.0) if quality is None else F.when(quality > 0, quality.cast("double")).otherwise(1.0)
     rows = stage(
-        docs.select("doc_id", "source", "size", weight.alias("weight"))
+        docs.select("doc_id", "source", "size", *keep, weight.alias("weight"))
         .withColumn("key", -F.log(uniform) / F.col("weight")),
         "mix-keys",
     )
@@ -91,16 +92,16 @@ def mix_sources(
         .join(offsets, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bucket") == F.col("of_bucket")))
         .withColumn("whole", whole.cast("long"))
         .withColumn("passes", F.col("whole") + F.when(F.col("offset") + F.col("ahead") + F.col("size") / 2 < rest, 1).otherwise(0))
-        .select("doc_id", "size", "source", "source_size", "target", (F.col("passes") * F.col("size")).alias("taken"), "passes")
+        .select("doc_id", "size", "source", "source_size", "target", (F.col("passes") * F.col("size")).alias("taken"), "passes", *keep)
     )
 
 
-def mix_by_labels(docs: DataFrame, labels: DataFrame, good: float = 2.0, poor: float = 0.5, **options) -> DataFrame:
+def mix_by_labels(docs: DataFrame, labels: DataFrame, good: float = 2.0, poor: float = 0.5, keep: Sequence[str] = (), **options) -> DataFrame:
     """``mix_sources`` with quality weights from labels (doc_id, quality 0 or 1); 1 without a label.
 
     Of repeated labels the highest counts.
     """
     marks = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality")).withColumnRenamed("doc_id", "labelled_id")
-    sized = docs.select(docs["doc_id"].alias("doc_id"), docs["source"].alias("source"), word_count(docs["text"]).alias("size"))
+    sized = docs.select(docs["doc_id"].alias("doc_id"), docs["source"].alias("source"), word_count(docs["text"]).alias("size"), *(docs[c] for c in keep))
     marked = sized.join(marks, F.col("doc_id") == F.col("labelled_id"), "left")
-    return mix_sources(marked, F.when(F.col("quality") > 0, good).when(F.col("quality") == 0, poor), **options)
+    return mix_sources(marked, F.when(F.col("quality") > 0, good).when(F.col("quality") == 0, poor), keep=keep, **options)

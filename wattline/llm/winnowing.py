@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.common import drop_documents, small_side, stage, text_rows
+from wattline.llm.common import free_name, small_side, stage, text_rows
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -76,7 +76,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     windows = stage(windows.distinct(), "benchmark-windows")
     phrases = small_side(stage(windows.select("phrase", "n").distinct(), "benchmark-phrases"))
 
-    # Lower case of all letters here: it may only add candidates.
     short = [n for n in lengths if n < WINDOW_WORDS]
 
     def prints(text: Column) -> Column:
@@ -85,12 +84,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             parts += [F.array_distinct(_grams(words, n)) for n in short]
             return F.struct(F.size(words).alias("n_words"), (F.concat(*parts) if parts else F.array().cast("array<bigint>")).alias("prints"))
 
-        return _bound(_words(F.lower(text)), of_words)
+        return _bound(_words(F.translate(text, UPPER, LOWER)), of_words)
 
     of_items = items.select(F.array_join("words", " ").alias("text"), "n")
     # An item's prints are those of its own length only.
-    wanted = [of_items.where(F.col("n") == WINDOW_WORDS).select(F.explode(_bound(_words(F.lower("text")), _fingerprints)).alias("print"))]
-    wanted += [of_items.where(F.col("n") == n).select(F.explode(_grams(_words(F.lower("text")), n)).alias("print")) for n in short]
+    wanted = [of_items.where(F.col("n") == WINDOW_WORDS).select(F.explode(_bound(_words(F.col("text")), _fingerprints)).alias("print"))]
+    wanted += [of_items.where(F.col("n") == n).select(F.explode(_grams(_words(F.col("text")), n)).alias("print")) for n in short]
     known = wanted[0]
     for part in wanted[1:]:
         known = known.union(part)
@@ -128,5 +127,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that share a window of words with the benchmark."""
-    return drop_documents(docs, contamination(docs, benchmark).where("contaminated").select("doc_id"))
+    """``docs`` without those that share a window of words with the benchmark.
+
+    Rows are told apart by id and text, so a clean text stays whatever else has its id or none.
+    """
+    name, tag = free_name(docs, "shared_id"), free_name(docs, "shared_tag")
+    shared = contamination(docs, benchmark).where("contaminated").select(F.col("doc_id").alias(name), F.col("text_tag").alias(tag))
+    shared = small_side(stage(shared, "contaminated-documents"))
+    same = docs["doc_id"].eqNullSafe(shared[name]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == shared[tag])
+    return docs.join(shared, same, "left_anti")
