@@ -45,3 +45,18 @@ def test_removed_bytes_equal_brute_force(spark, batch_rows):
 
 def test_no_documents(spark):
     assert repeated_strings.repeated_strings(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    a, b, c = text(90), text(120), text(200)
+    rows = [(1, a), (1, b), (None, c), (None, c + a), (2, "short"), (2, a + b), (2, text(10) + b), (2, c), (2, c), (3, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    smaller = lambda i: [t for j, t in rows if (j or 0) < (i or 0)]
+    want = []
+    for i, t in rows:
+        gone = {k for s in range(len(t) - 49) if any(t[s : s + 50] in other for other in smaller(i)) for k in range(s, s + 50)}
+        want.append((i, len(t), len(gone)))
+    got = [(r.doc_id, r.n_bytes, sum(x.end - x.start for x in r.removed)) for r in repeated_strings.repeated_strings(docs).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)

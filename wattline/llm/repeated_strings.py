@@ -6,7 +6,7 @@ cut into such stretches. Stretches are sorted by anchor and content: equal ones
 settle all their strings at once, and only where an anchor occurs with different
 surroundings, as at the ends of a shared passage, are single strings compared.
 
-Strings are compared by 64-bit hashes.
+Stretches are compared by 128 bits of hashes, single strings by 88.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import stage, text_rows
+from wattline.llm.common import small_side, stage, text_rows
 
 LENGTH = 50
 GRAM = 24
@@ -31,6 +31,9 @@ BLOCK_ROWS = 200_000
 #: Up to so many intervals (about 35 bytes each) are sent to every executor; more are joined by a shuffle.
 BROADCAST_INTERVALS = 8_000_000
 NULL_ID = -(1 << 63)
+#: Positions take so many bits; those above tell apart the texts of an id that has several.
+POSITION_BITS, TAG_BITS = 31, 24
+POSITION = (1 << POSITION_BITS) - 1
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -40,9 +43,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
+def run_hashes(data: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
     """Hash of every ``length`` consecutive bytes, put together from runs of 1, 2, 4 ... bytes."""
-    run, size, result, done = _mixed(data.astype(np.uint64) + np.uint64(1)), 1, None, 0
+    run, size, result, done = _mixed(data.astype(np.uint64) + np.uint64(seed)), 1, None, 0
     while True:
         if length & size:
             n = len(data) - done - size + 1
@@ -92,7 +95,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def parts():
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            for doc_id, tag, text in zip(batch.column("doc_id").to_pylist(), batch.column("tag").to_pylist(), batch.column("text"), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
                 if len(data) < LENGTH:
                     continue
@@ -102,7 +105,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 last = np.r_[first[1:], len(anchor)] - 1
                 # The first and the last string hold all bytes of a stretch, and its length says how they overlap.
                 content = _mixed(_mixed(string[first] * np.uint64(31) + string[last]) + (last - first).astype(np.uint64))
-                yield anchor[first], content, np.full(len(first), doc_id, np.int64), first.astype(np.int64) << 8 | (last - first + 1)
+                yield anchor[first], content, np.full(len(first), doc_id, np.int64), (first.astype(np.int64) | tag << POSITION_BITS) << 8 | (last - first + 1)
 
     return _gathered(["anchor", "content", "doc_id", "place"], parts())
 
@@ -146,21 +149,23 @@ def _resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join touching intervals; rows come sorted by kind, id and start."""
+    """Join touching intervals of one text; rows come sorted by kind, id and start."""
     names = ["kind", "doc_id", "start", "end"]
     carried = [np.zeros(0, np.int64)] * 4
     for batch in batches:
         if not batch.num_rows:
             continue
         kind, doc, start, end = (np.concatenate([c, batch.column(n).to_numpy()]) for c, n in zip(carried, names, strict=True))
-        new_doc = np.r_[True, (doc[1:] != doc[:-1]) | (kind[1:] != kind[:-1])]
+        tag = start & ~POSITION
+        start, end = start - tag, end - tag
+        new_doc = np.r_[True, (doc[1:] != doc[:-1]) | (kind[1:] != kind[:-1]) | (tag[1:] != tag[:-1])]
         # A running maximum within each document: later documents lie above all earlier ones.
         base = (np.cumsum(new_doc) - 1) << 40
         reach = np.maximum.accumulate(end + base)
         cut = new_doc | np.r_[True, (start + base)[1:] > reach[:-1]]
         at = np.flatnonzero(cut)
         until = reach[np.r_[at[1:], len(kind)] - 1] - base[at]
-        merged = [kind[at], doc[at], start[at], until]
+        merged = [kind[at], doc[at], start[at] | tag[at], until | tag[at]]
         carried = [x[-1:] for x in merged]
         yield _batch(names, [x[:-1] for x in merged])
     yield _batch(names, carried)
@@ -171,11 +176,12 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def parts():
         for batch in batches:
-            for doc_id, text, spans in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+            for doc_id, tag, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag")), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                string = run_hashes(data, LENGTH)
-                at = np.concatenate([np.arange(s["start"], min(s["end"], len(string))) for s in spans])
-                yield string[at], np.zeros(len(at), np.int64), np.full(len(at), doc_id, np.int64), at << 8 | 1
+                string, check = run_hashes(data, LENGTH), run_hashes(data, LENGTH, 1 << 40) >> np.uint64(40)
+                # Of an id with several texts, each is asked about all their intervals, which does no harm.
+                at = np.unique(np.concatenate([np.arange(s["start"] & POSITION, min(s["end"] & POSITION, len(string))) for s in spans]))
+                yield string[at], check[at], np.full(len(at), doc_id, np.int64), (at | tag << POSITION_BITS) << 8 | 1
 
     return _gathered(["anchor", "content", "doc_id", "place"], parts())
 
@@ -184,9 +190,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bytes to remove from each text, and the digest of the rest."""
     for batch in batches:
         sizes, removed, digests = [], [], []
-        for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+        for tag, text, spans in zip(batch.column("tag").to_pylist(), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
             data, at, digest, cuts = memoryview(text.as_buffer()), 0, hashlib.sha256(), []
-            for start, end in sorted((s["start"], s["end"] - 1 + LENGTH) for s in spans or ()):
+            for start, end in sorted((s["start"] & POSITION, (s["end"] & POSITION) - 1 + LENGTH) for s in spans or () if s["start"] >> POSITION_BITS == tag):
                 if cuts and start <= cuts[-1]["end"]:
                     cuts[-1]["end"] = max(end, cuts[-1]["end"])
                 else:
@@ -224,15 +230,20 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Returns one row per input row: doc_id, n_bytes, removed (start and end of each
     maximal run, in bytes of UTF-8), kept_sha256. Whether a string is repeated is judged
     on the input. Null texts are empty; shorter texts stay whole. Ids are integers and
-    null is the smallest; rows that repeat an id must repeat its text, and never cover
-    each other.
+    null is the smallest. Rows that repeat an id, with the same text or another, never cover
+    each other; each loses what documents with smaller ids have.
     """
     texts = text_rows(docs, id_col, text_col).select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)).alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    # Only ids with several texts need to tell them apart. Nothing covers the smallest id, so null needs no tags.
+    tag = F.shiftrightunsigned(F.xxhash64("text"), 64 - TAG_BITS)
+    shared = texts.where(F.col("doc_id") != NULL_ID).groupBy("doc_id").agg(F.min(tag).alias("low"), F.max(tag).alias("high")).where("low <> high")
+    shared = small_side(stage(shared.select(F.col("doc_id").alias("shared_id")), "repeated-ids"))
+    texts = texts.join(shared, F.col("doc_id") == F.col("shared_id"), "left").select("doc_id", F.when(F.col("shared_id").isNotNull(), tag).otherwise(0).alias("tag"), "text")
     found = _settle(texts.mapInArrow(_stretches, _STRETCH))
     open_spans = _by_document(found.where(F.col("kind") == OPEN))
-    asked = texts.join(open_spans, F.col("doc_id") == F.col("of_id")).select("doc_id", "text", "spans")
+    asked = texts.join(open_spans, F.col("doc_id") == F.col("of_id")).select("doc_id", "tag", "text", "spans")
     single = _settle(asked.mapInArrow(_open_strings, _STRETCH))
     covered = _by_document(found.union(single).where(F.col("kind") == COVERED))
-    marked = texts.join(covered, F.col("doc_id") == F.col("of_id"), "left").select("doc_id", "text", "spans")
+    marked = texts.join(covered, F.col("doc_id") == F.col("of_id"), "left").select("doc_id", "tag", "text", "spans")
     cut = marked.mapInArrow(_cut, "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept_sha256 string")
     return cut.withColumn("doc_id", F.when(F.col("doc_id") != NULL_ID, F.col("doc_id")))
