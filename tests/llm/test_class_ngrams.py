@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wattline.llm import class_ngrams
 
@@ -41,6 +42,18 @@ def test_probabilities_sum_to_one(spark):
     assert np.allclose((10**model.transitions).sum(axis=1), 1)
 
 
+def test_every_word_is_exchanged(spark, monkeypatch):
+    """With hardly any words in the first clustering, the passes over all words still find the made-up language's classes."""
+    monkeypatch.setattr(class_ngrams, "CLUSTERED_WORDS", 8)
+    texts = _sentences(random.Random(5), 1500)
+    model = class_ngrams.fit_class_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    rows = {r.word.decode(): r for r in model.counts.select(F.col("word").cast("binary"), "n", "class").collect()}
+    assert {w: r.n for w, r in rows.items()} == Counter(w for t in texts for w in t.lower().split())
+    kinds = {w: "noun" if w.startswith("noun") else "verb" if w.startswith("verb") else "other" for w in rows}
+    mixed = Counter((r["class"], kinds[w]) for w, r in rows.items())
+    assert len({c for c, _ in mixed}) == len(mixed)  # no class holds two kinds
+
+
 def test_exchange_finds_the_classes():
     rng = np.random.default_rng(1)
     group = np.array([0, *rng.integers(1, 4, 60)])

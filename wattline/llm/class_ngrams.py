@@ -2,12 +2,14 @@
 
 Words fall into classes; a text's probability is that of its sequence of classes
 times that of each word within its class. Exchange clustering moves words between
-classes for as long as that raises the likelihood of the corpus's bigrams. The most
-frequent words are clustered one by one; every other word goes with its ending.
+classes for as long as that raises the likelihood of the corpus's bigrams. It starts on
+the driver with the most frequent words and endings, whose number is fixed. Then all words of the
+corpus are exchanged, in passes over the whole text: Spark counts for every word how often it stands
+next to each class, and moves it to the class in which its neighbours are most likely.
 
-Counts of all words live in a table. Only words that make up a fixed share of the
+Counts and classes of all words live in a table. Only words that make up a fixed share of the
 corpus are sent to the workers, of which there can be no more than one over that
-share; texts meet the counts of their rarer words in a join.
+share; texts meet their rarer words in a join.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ ENDING_BYTES = 3
 #: Words with at least this share of all training tokens are sent to the workers.
 COMMON_SHARE = 2e-6
 PASSES = 6
+#: Exchanges of all words, and how much more likely (as a natural logarithm) another class must be than the one a word starts in.
+WORD_PASSES, MOVE_FROM = 2, float(np.log(CLASSES))
 #: Weight, in tokens, of the plain class distribution in each class's transitions.
 SMOOTHING = 20.0
 #: Distinct words or bigrams that a task gathers before it hands them on.
@@ -163,9 +167,103 @@ def exchange_clustering(bigrams: np.ndarray, classes: int = CLASSES, passes: int
     return of
 
 
+#: Stands for the end of a text among words; none of them holds a blank.
+END_WORD = b" "
+#: Slots of a word's tally: classes that follow it, then classes ahead of it.
+SLOTS = 2 * CLASSES
+
+
+@dataclass(frozen=True)
+class WordClasses:
+    """The class of every word as far as a task knows it: own ones of common words, else those of their units."""
+
+    units: Units
+    classes: np.ndarray
+    common: dict[bytes, int]
+
+    def of(self, word: bytes) -> int:
+        own = self.common.get(word)
+        return int(self.classes[self.units.of(word)]) if own is None else own
+
+
+def _count_neighbours(known: WordClasses):
+    """For every word, how often each class follows it and is ahead of it: (word, slots, times)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers, of, gathered, waiting = {END_WORD: 0}, [END], [], 0
+
+        def flush():
+            nonlocal numbers, of, gathered, waiting
+            keys, times = np.unique(np.concatenate(gathered), return_counts=True) if gathered else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+            starts = np.searchsorted(keys, np.arange(len(numbers) + 1) * SLOTS).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(starts), pa.array(x)) for x in ((keys % SLOTS).astype(np.int16), times.astype(np.int32))]
+            result = pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.binary()), *lists], ["word", "slots", "times"])
+            numbers, of, gathered, waiting = {END_WORD: 0}, [END], [], 0
+            return result
+
+        for batch in batches:
+            for text in batch.column(0):
+                row = [0]
+                for word in tokens(text.as_py()):
+                    number = numbers.get(word)
+                    if number is None:
+                        number = numbers[word] = len(of)
+                        of.append(known.of(word))
+                    row.append(number)
+                row.append(0)
+                word, side = np.array(row, np.int64), np.array([of[i] for i in row])
+                gathered += [word[:-1] * SLOTS + side[1:], word[1:] * SLOTS + CLASSES + side[:-1]]
+                waiting += len(row)
+                if waiting >= 8 * GATHERED or len(of) >= GATHERED:
+                    yield flush()
+        yield flush()
+
+    return count
+
+
+def _exchange(known: WordClasses, between: np.ndarray):
+    """Move every word to its best class. Rows come sorted by word; returns (word, n, class), and without a word how often a class follows another."""
+    follows = np.log((between + 0.5) / (between.sum(axis=1, keepdims=True) + 0.5 * CLASSES))
+    size = np.log(between.sum(axis=0) + 1)
+
+    def exchange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros((CLASSES, CLASSES), np.int64)
+
+        def moved(words: list[bytes], tally: np.ndarray) -> pa.RecordBatch:
+            n = tally[:, :CLASSES].sum(axis=1)
+            gain = tally[:, :CLASSES] @ follows.T + tally[:, CLASSES:] @ follows - n[:, None] * size
+            gain[np.arange(len(words)), [known.of(w) for w in words]] += MOVE_FROM
+            gain[:, END] = -np.inf
+            best = np.where([w == END_WORD for w in words], END, gain.argmax(axis=1))
+            np.add.at(pairs, best, tally[:, :CLASSES].astype(np.int64))
+            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array(n.astype(np.int64)), pa.array(best, pa.int32())], ["word", "n", "class"])
+
+        last, carried = None, np.zeros(SLOTS)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            runs = batch.column("word").dictionary_encode()  # sorted, so numbers rise with the words
+            words, slots = runs.dictionary.to_pylist(), batch.column("slots")
+            row = np.repeat(runs.indices.to_numpy(), np.diff(slots.offsets.to_numpy()))
+            tally = np.bincount(row * SLOTS + slots.flatten().to_numpy(), batch.column("times").flatten().to_numpy(), len(words) * SLOTS).reshape(-1, SLOTS)
+            if last == words[0]:
+                tally[0] += carried
+            elif last is not None:
+                yield moved([last], carried[None, :])
+            last, carried = words[-1], tally[-1].copy()
+            if len(words) > 1:
+                yield moved(words[:-1], tally[:-1])
+        if last is not None:
+            yield moved([last], carried[None, :])
+        pair = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(pair), pa.binary()), pa.array(pairs.ravel()[pair]), pa.array(pair, pa.int32())], ["word", "n", "class"])
+
+    return exchange
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """``counts`` (word, n) holds every training word; the rest is bounded by parameters."""
+    """``counts`` (word, n, class) holds every training word; the rest is bounded by parameters."""
 
     counts: DataFrame
     train_texts: int
@@ -175,7 +273,7 @@ class ClassModel:
     classes: np.ndarray
     transitions: np.ndarray  # log10 P(class | class before)
     emission_totals: np.ndarray  # log10 of what a class's word counts are divided by
-    common: dict[bytes, int]
+    common: dict[bytes, tuple[int, int]]  # count and class
 
 
 def fit_class_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ClassModel:
@@ -200,41 +298,44 @@ def fit_class_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     member = np.zeros((size, CLASSES))
     member[np.arange(size), classes] = 1
     between = member.T @ bigrams @ member
+    known, often = WordClasses(units, classes, {}), None
+    for _ in range(WORD_PASSES):
+        tallies = texts.mapInArrow(_count_neighbours(known), "word binary, slots array<smallint>, times array<int>")
+        sorted_words = tallies.repartition("word").sortWithinPartitions("word")
+        exchanged = stage(sorted_words.mapInArrow(_exchange(known, between), "word binary, n bigint, class int"), "word-classes")
+        between = np.zeros(CLASSES * CLASSES)
+        for row in exchanged.where("word IS NULL").groupBy("class").agg(F.sum("n").alias("n")).collect():
+            between[row["class"]] = row.n
+        between = between.reshape(CLASSES, CLASSES)
+        counts = exchanged.where(F.col("word") != F.lit(bytearray(END_WORD)))
+        often = counts.where(F.col("n") >= COMMON_SHARE * train_tokens).toArrow()
+        known = WordClasses(units, classes, dict(zip(often["word"].to_pylist(), often["class"].to_pylist(), strict=True)))
+
     share = (between.sum(axis=0) + 0.5) / (between.sum() + 0.5 * CLASSES)
     transitions = np.log10((between + SMOOTHING * share) / (between.sum(axis=1, keepdims=True) + SMOOTHING))
-
-    def class_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, types = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-        for batch in batches:
-            of = classes[[units.of(w) for w in batch.column(0).to_pylist()]] if batch.num_rows else np.zeros(0, int)
-            np.add.at(n, of, batch.column(1).to_numpy())
-            np.add.at(types, of, 1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), pa.array(n), pa.array(types)], ["class", "n", "types"])
-
-    sizes = counts.mapInArrow(class_sizes, "class int, n bigint, types bigint").groupBy("class").agg(F.sum("n"), F.sum("types")).collect()
     totals = np.full(CLASSES, np.log10(0.5))
-    for of, n, types in sizes:
+    for of, n, types in counts.groupBy("class").agg(F.sum("n"), F.count(F.lit(1))).collect():
         totals[of] = np.log10(n + 0.5 * (types + 1))
     totals[END] = 0.0  # its class has one member
-    often = counts.where(F.col("n") >= COMMON_SHARE * train_tokens).toArrow() if COMMON_SHARE * train_tokens > 1 else None
-    common = {} if often is None else dict(zip(often["word"].to_pylist(), often["n"].to_pylist(), strict=True))
+    common = {w: (n, known.common[w]) for w, n in zip(often["word"].to_pylist(), often["n"].to_pylist(), strict=True)}
     return ClassModel(counts, n_texts, train_tokens, train_types, units, classes, transitions, totals, common)
 
 
-def _score(model: ClassModel):
+def _look_up(model: ClassModel):
     """One row with what is known of each text, and one for each rarer word in it.
 
-    The word of a text's own row holds a blank, which no word does, and is a
+    A text's own row has its sequence of classes, in which rarer words stand in the class of their unit;
+    theirs have the places where they stand. The word of a text's own row holds a blank, which no word does, and is a
     different one for each text, so that these rows spread over all tasks.
     """
-    units, classes, transitions, totals = model.units, model.classes, model.transitions, model.emission_totals
+    units, classes = model.units, model.classes.astype(np.uint8)
 
-    def score(batches: Iterator[pa.RecordBatch], common: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch], common: dict[bytes, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         number = {w: i for i, w in enumerate(common)}
-        logs = np.log10(np.fromiter(common.values(), float, len(common)) + 0.5)
-        class_of_common = classes[[units.of(w) for w in common]] if common else np.zeros(0, int)
-        names = ["doc_id", "tag", "word", "times", "n_tokens", "n_known", "log_counts", "log_classes"]
-        types = [None, pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        logs = np.log10(np.fromiter((n for n, _ in common.values()), float, len(common)) + 0.5)
+        class_of_common = np.fromiter((c for _, c in common.values()), np.uint8, len(common))
+        names = ["doc_id", "tag", "word", "places", "n_tokens", "n_known", "log_counts", "sequence"]
+        types = [None, pa.int64(), pa.binary(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.float64(), pa.binary()]
         for batch in batches:
             types[0] = batch.column(0).type
             rows = [[] for _ in names]
@@ -249,25 +350,44 @@ def _score(model: ClassModel):
                 words = tokens(text.as_py())
                 at = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
                 is_rare = at < 0
-                rare = [words[i] for i in np.flatnonzero(is_rare)]
-                sequence = np.full(len(words) + 2, END)
-                inner = sequence[1:-1]
-                inner[~is_rare] = class_of_common[at[~is_rare]]
-                if rare:
-                    inner[is_rare] = classes[[units.of(w) for w in rare]]
-                log_classes = transitions[sequence[:-1], sequence[1:]].sum() - totals[inner].sum()
-                values = (doc_id, tag, b" %d %d" % (tag, len(words)), None, len(words) + 1, len(words) - len(rare), logs[at[~is_rare]].sum(), log_classes)
+                places: dict[bytes, list[int]] = {}
+                for i in np.flatnonzero(is_rare).tolist():
+                    places.setdefault(words[i], []).append(i + 1)
+                sequence = np.full(len(words) + 2, END, np.uint8)
+                sequence[1:-1][~is_rare] = class_of_common[at[~is_rare]]
+                for word, where in places.items():
+                    sequence[where] = classes[units.of(word)]
+                values = (doc_id, tag, b" %d %d" % (tag, len(words)), None, len(words) + 1, int((~is_rare).sum()), logs[at[~is_rare]].sum(), sequence.tobytes())
                 for r, v in zip(rows, values, strict=True):
                     r.append(v)
-                found = Counter(rare)
-                n = len(found)
-                for r, v in zip(rows, ([doc_id] * n, [tag] * n, found, found.values(), *[[None] * n] * 4), strict=True):
+                n = len(places)
+                for r, v in zip(rows, ([doc_id] * n, [tag] * n, places, places.values(), *[[None] * n] * 4), strict=True):
                     r.extend(v)
                 if len(rows[0]) >= 100_000:
                     yield flush()
             if rows[0]:
                 yield flush()
 
+    return look_up
+
+
+def _sequence_scores(model: ClassModel):
+    """Log10 probability of each text's classes, less what its words' counts are divided by."""
+    transitions, totals = model.transitions, model.emission_totals
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column("found")
+            edges, told = found.offsets.to_numpy(), found.values.to_numpy()
+            scores = []
+            for i, sequence in enumerate(batch.column("sequence")):
+                of = np.frombuffer(sequence.as_buffer(), np.uint8).copy()
+                own = told[edges[i] : edges[i + 1]]
+                of[own >> 8] = own & 255
+                scores.append(float(transitions[of[:-1], of[1:]].sum() - totals[of[1:-1]].sum()))
+            kept = [c for c in batch.schema.names if c not in ("found", "sequence")]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(scores, pa.float64())], [*kept, "log_classes"])
+
     return score
 
 
@@ -282,23 +402,27 @@ def score_texts(docs: DataFrame, model: ClassModel, id_col: str = "doc_id", text
     id_type = rows.schema["doc_id"].dataType.simpleString()
     common = docs.sparkSession.sparkContext.broadcast(model.common)
     log_total = float(np.log10(model.train_tokens + 0.5 * (model.train_types + 1)))
-    score = _score(model)
+    look_up = _look_up(model)
     parts = rows.mapInArrow(
-        lambda batches: score(batches, common.value),
-        f"doc_id {id_type}, tag bigint, word binary, times bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double",
+        lambda batches: look_up(batches, common.value),
+        f"doc_id {id_type}, tag bigint, word binary, places array<int>, n_tokens bigint, n_known bigint, log_counts double, sequence binary",
     )
-    rare = model.counts.where(F.col("n") < COMMON_SHARE * model.train_tokens) if model.common else model.counts
-    met = parts.join(rare.withColumnRenamed("word", "counted"), F.col("word") == F.col("counted"), "left")
-    log_rare = F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
-    known_rare = F.when(F.col("n").isNotNull(), F.col("times"))
+    rare = model.counts.where(F.col("n") < COMMON_SHARE * model.train_tokens)
+    met = parts.join(rare.select(F.col("word").alias("counted"), "n", "class"), F.col("word") == F.col("counted"), "left")
+    times = F.when(F.col("places").isNotNull(), F.size("places"))
+    log_rare = times * F.log10(F.coalesce("n", F.lit(0)) + 0.5)
+    known_rare = F.when(F.col("n").isNotNull(), times)
+    # Where a word stands and its class, in one number.
+    own = F.when(F.col("n").isNotNull(), F.transform("places", lambda p: F.shiftleft(p.cast("bigint"), 8) + F.col("class")))
     total = lambda c: F.coalesce(F.sum(c), F.lit(0))
     summed = met.groupBy("doc_id", "tag").agg(
         F.count("n_tokens").alias("copies"), F.sum("n_tokens").alias("n_tokens"), (total("n_known") + total(known_rare)).alias("n_known"),
-        (F.sum("log_counts") + F.coalesce(F.sum(log_rare), F.lit(0.0))).alias("log_counts"), F.sum("log_classes").alias("log_classes"),
+        (F.sum("log_counts") + F.coalesce(F.sum(log_rare), F.lit(0.0))).alias("log_counts"), F.max("sequence").alias("sequence"), F.flatten(F.collect_list(own)).alias("found"),
     )
-    each = summed.select(
+    scored = summed.mapInArrow(_sequence_scores(model), f"doc_id {id_type}, tag bigint, copies bigint, n_tokens bigint, n_known bigint, log_counts double, log_classes double")
+    each = scored.select(
         "doc_id", (F.col("n_tokens") / F.col("copies")).cast("bigint").alias("n_tokens"), (F.col("n_known") / F.col("copies") + int(model.train_texts > 0)).cast("bigint").alias("n_known"),
-        (F.col("log_counts") / F.col("copies")).alias("log_counts"), (F.col("log_classes") / F.col("copies")).alias("log_classes"), F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
+        (F.col("log_counts") / F.col("copies")).alias("log_counts"), "log_classes", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"),
     )
     return each.select(
         "doc_id", "n_tokens", "n_known", (F.col("log_counts") + float(np.log10(model.train_texts + 0.5)) - F.col("n_tokens") * log_total).alias("base_score"), (F.col("log_counts") + F.col("log_classes")).alias("score")
