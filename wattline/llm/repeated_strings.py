@@ -43,9 +43,9 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def run_hashes(data: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
+def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
     """Hash of every ``length`` consecutive bytes, put together from runs of 1, 2, 4 ... bytes."""
-    run, size, result, done = _mixed(data.astype(np.uint64) + np.uint64(seed)), 1, None, 0
+    run, size, result, done = _mixed(data.astype(np.uint64) + np.uint64(1)), 1, None, 0
     while True:
         if length & size:
             n = len(data) - done - size + 1
@@ -57,6 +57,15 @@ def run_hashes(data: np.ndarray, length: int, seed: int = 1) -> np.ndarray:
         run, size = _mixed(run[:n] * np.uint64(31) + run[size : size + n]), 2 * size
 
 
+def string_checks(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A second hash, of 24 bits, of the strings that start at ``at``; it reads their bytes eight at a time."""
+    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
+    words = np.zeros((len(at), -(-LENGTH // 8)), np.uint64)
+    words.view(np.uint8)[:, :LENGTH] = strings
+    keys = _mixed(np.arange(1, words.shape[1] + 1, dtype=np.uint64) * _MIX)
+    return _mixed(_mixed(words ^ keys).sum(axis=1, dtype=np.uint64)) >> np.uint64(40)
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     size = 1
     while 2 * size <= width:
@@ -178,10 +187,12 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for batch in batches:
             for doc_id, tag, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag")), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
                 data = np.frombuffer(text.as_buffer(), np.uint8)
-                string, check = run_hashes(data, LENGTH), run_hashes(data, LENGTH, 1 << 40) >> np.uint64(40)
+                if len(data) < LENGTH:
+                    continue
+                string = run_hashes(data, LENGTH)
                 # Of an id with several texts, each is asked about all their intervals, which does no harm.
                 at = np.unique(np.concatenate([np.arange(s["start"] & POSITION, min(s["end"] & POSITION, len(string))) for s in spans]))
-                yield string[at], check[at], np.full(len(at), doc_id, np.int64), (at | tag << POSITION_BITS) << 8 | 1
+                yield string[at], string_checks(data, at), np.full(len(at), doc_id, np.int64), (at | tag << POSITION_BITS) << 8 | 1
 
     return _gathered(["anchor", "content", "doc_id", "place"], parts())
 
