@@ -100,9 +100,10 @@ def trigram_query(pattern: str) -> list[Clause]:
 
 def postings(texts: DataFrame, trigrams: Sequence[str]) -> DataFrame:
     """The inverted index: (trigram, text_key) for each of the numbered trigrams that a text (text_key, text) holds in lower case."""
-    lower = F.lower("text")
-    held = F.array_compact(F.array(*(F.when(F.contains(lower, F.lit(t)), F.lit(i)) for i, t in enumerate(trigrams))))
-    return texts.select(F.explode(held).alias("trigram"), "text_key")
+    # A column of its own, so that a text is put in lower case once and not for every trigram.
+    lower = texts.select(F.lower("text").alias("lower"), "text_key")
+    held = F.array(*(F.when(F.contains("lower", F.lit(t)), F.lit(i)) for i, t in enumerate(trigrams)))
+    return lower.select(held.alias("held"), "text_key").select(F.explode("held").alias("trigram"), "text_key").where("trigram IS NOT NULL")
 
 
 def candidates(index: DataFrame, trigrams: Sequence[str], queries: Sequence[list[Clause]]) -> DataFrame:
