@@ -28,12 +28,16 @@ STRETCH = LENGTH - GRAM + 1
 COVERED, OPEN = 0, 1
 #: Rows that a task hands on together.
 BLOCK_ROWS = 200_000
+#: Texts whose strings are hashed together.
+BLOCK_BYTES = 1 << 17
 #: Up to so many intervals (about 35 bytes each) are sent to every executor; more are joined by a shuffle.
 BROADCAST_INTERVALS = 8_000_000
 NULL_ID = -(1 << 63)
 #: Positions take so many bits; those above tell apart the texts of an id that has several.
 POSITION_BITS, TAG_BITS = 31, 24
 POSITION = (1 << POSITION_BITS) - 1
+#: Size of the second hash by which single strings are compared.
+CHECK_BITS = 24
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -43,27 +47,33 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def run_hashes(data: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every ``length`` consecutive bytes, put together from runs of 1, 2, 4 ... bytes."""
-    run, size, result, done = _mixed(data.astype(np.uint64) + np.uint64(1)), 1, None, 0
-    while True:
-        if length & size:
-            n = len(data) - done - size + 1
-            result = run if result is None else _mixed(result[:n] * np.uint64(31) + run[done : done + n])
-            done += size
-        if done == length:
-            return result
-        n = len(data) - 2 * size + 1
-        run, size = _mixed(run[:n] * np.uint64(31) + run[size : size + n]), 2 * size
+def byte_words(data: np.ndarray) -> np.ndarray:
+    """Every 8 consecutive bytes as one number, well mixed."""
+    return _mixed(np.ndarray(len(data) - 7, "<u8", data, strides=1))
 
 
-def string_checks(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A second hash, of 24 bits, of the strings that start at ``at``; it reads their bytes eight at a time."""
-    strings = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[at]
-    words = np.zeros((len(at), -(-LENGTH // 8)), np.uint64)
-    words.view(np.uint8)[:, :LENGTH] = strings
-    keys = _mixed(np.arange(1, words.shape[1] + 1, dtype=np.uint64) * _MIX)
-    return _mixed(_mixed(words ^ keys).sum(axis=1, dtype=np.uint64)) >> np.uint64(40)
+def run_hashes(words: np.ndarray, length: int, at: np.ndarray | None = None, seed: int = 0) -> np.ndarray:
+    """Hash of every ``length`` consecutive bytes, or of those that start at ``at``: the sum of their words, each times a key of its place."""
+    n = len(words) + 8 - length
+    offsets = [*range(0, length - 7, 8), *([length - 8] if length % 8 else [])]
+    keys = _mixed(np.arange(1, len(offsets) + 1, dtype=np.uint64) * _MIX + np.uint64(seed)) | np.uint64(1)
+    total = np.zeros(n if at is None else len(at), np.uint64)
+    for offset, key in zip(offsets, keys, strict=True):
+        total += (words[offset : offset + n] if at is None else words[at + offset]) * key
+    return _mixed(total)
+
+
+def text_blocks(texts: pa.BinaryArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Neighbouring texts of about ``BLOCK_BYTES`` together: number of the first, their bytes, and where each starts and the last ends."""
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        end = max(first + 1, int(np.searchsorted(edges, edges[first] + BLOCK_BYTES, "right")) - 1)
+        end = min(end, len(texts))
+        if edges[end] - edges[first] >= LENGTH:
+            yield first, data[edges[first] : edges[end]], edges[first : end + 1] - edges[first]
+        first = end
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -104,17 +114,22 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def parts():
         for batch in batches:
-            for doc_id, tag, text in zip(batch.column("doc_id").to_pylist(), batch.column("tag").to_pylist(), batch.column("text"), strict=True):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                if len(data) < LENGTH:
-                    continue
-                anchor = _sliding_minimum(run_hashes(data, GRAM), STRETCH)
-                string = run_hashes(data, LENGTH)
-                first = _cut_long(np.r_[0, np.flatnonzero(anchor[1:] != anchor[:-1]) + 1], len(anchor))
+            ids, tags = batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy()
+            for row, data, edges in text_blocks(batch.column("text")):
+                words, starts = byte_words(data), edges[:-1]
+                anchor = _sliding_minimum(run_hashes(words, GRAM), STRETCH)
+                # Where a text's last string has started, strings reach into the next text until that one starts.
+                ends = np.maximum(edges[1:] - LENGTH + 1, starts)
+                new = np.r_[True, anchor[1:] != anchor[:-1]]
+                new[starts[starts < len(new)]] = new[ends[ends < len(new)]] = True
+                first = _cut_long(np.flatnonzero(new), len(anchor))
                 last = np.r_[first[1:], len(anchor)] - 1
+                text = np.searchsorted(starts, first, "right") - 1
+                whole = first < ends[text]
+                first, last, text = first[whole], last[whole], text[whole]
                 # The first and the last string hold all bytes of a stretch, and its length says how they overlap.
-                content = _mixed(_mixed(string[first] * np.uint64(31) + string[last]) + (last - first).astype(np.uint64))
-                yield anchor[first], content, np.full(len(first), doc_id, np.int64), (first.astype(np.int64) | tag << POSITION_BITS) << 8 | (last - first + 1)
+                content = _mixed(run_hashes(words, LENGTH, first) * np.uint64(31) + run_hashes(words, LENGTH, last) + (last - first).astype(np.uint64))
+                yield anchor[first], content, ids[row + text], (first - starts[text] | tags[row + text] << POSITION_BITS) << 8 | (last - first + 1)
 
     return _gathered(["anchor", "content", "doc_id", "place"], parts())
 
@@ -185,14 +200,21 @@ def _open_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     def parts():
         for batch in batches:
-            for doc_id, tag, text, spans in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tag")), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                if len(data) < LENGTH:
-                    continue
-                string = run_hashes(data, LENGTH)
-                # Of an id with several texts, each is asked about all their intervals, which does no harm.
-                at = np.unique(np.concatenate([np.arange(s["start"] & POSITION, min(s["end"] & POSITION, len(string))) for s in spans]))
-                yield string[at], string_checks(data, at), np.full(len(at), doc_id, np.int64), (at | tag << POSITION_BITS) << 8 | 1
+            ids, tags, spans = batch.column("doc_id").to_numpy(), batch.column("tag").to_numpy(), batch.column("spans")
+            of = spans.offsets.to_numpy()
+            # Of an id with several texts, each is asked about all their intervals, which does no harm.
+            opens, closes = (spans.values.field(i).to_numpy() & POSITION for i in range(2))
+            for row, data, edges in text_blocks(batch.column("text")):
+                words, own = byte_words(data), slice(of[row], of[row + len(edges) - 1])
+                text = np.repeat(np.arange(len(edges) - 1), np.diff(of[row : row + len(edges)]))
+                lengths = np.maximum(np.minimum(closes[own], np.diff(edges)[text] - LENGTH + 1) - opens[own], 0)
+                text, place = np.repeat(text, lengths), np.arange(lengths.sum()) + np.repeat(opens[own] - np.cumsum(lengths) + lengths, lengths)
+                at = edges[text] + place
+                if tags[row : row + len(edges) - 1].any():
+                    at, kept = np.unique(at, return_index=True)
+                    text, place = text[kept], place[kept]
+                check = run_hashes(words, LENGTH, at, seed=1) >> np.uint64(64 - CHECK_BITS)
+                yield run_hashes(words, LENGTH, at), check, ids[row + text], (place | tags[row + text] << POSITION_BITS) << 8 | 1
 
     return _gathered(["anchor", "content", "doc_id", "place"], parts())
 
