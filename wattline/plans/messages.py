@@ -14,6 +14,7 @@ from wattline.settings import MEASUREMENTS
 from wattline.sources import readers
 from wattline.sources.store import ReadingsStore
 from wattline.streaming import jobs
+from wattline.streaming.silences import watch_silences
 
 
 def _path(root: str) -> str:
@@ -104,5 +105,12 @@ def score_stream_anomalies(spark: SparkSession, root: str, out: str | None = Non
     )
 
 
+def silent_meter_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """When each meter fell silent for more than a day, and when it came back, if it did."""
+    out = out or output_dir(spark, "silences")
+    watch_silences(_stream(spark, root), out)
+    return spark.read.parquet(f"{out}/silences")
+
+
 def encode_payloads(spark: SparkSession, root: str) -> DataFrame:
     return payloads.encode_payloads(readers.read_stored(spark, readers.table_path(root, "stored_readings")))
