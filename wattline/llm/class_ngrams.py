@@ -17,9 +17,11 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ PASSES = 6
 WORD_PASSES, MOVE_FROM = 2, float(np.log(CLASSES))
 #: Weight, in tokens, of the plain class distribution in each class's transitions.
 SMOOTHING = 20.0
-#: Distinct words or bigrams that a task gathers before it hands them on.
+#: Distinct words that a task gathers before it hands them on.
 GATHERED = 400_000
 END, OTHER = 0, 1
 
@@ -49,6 +51,17 @@ def ending(word: bytes) -> bytes:
     return word[-ENDING_BYTES:]
 
 
+def numbered_words(texts: pa.StringArray) -> tuple[np.ndarray, pa.BinaryArray]:
+    """The words of all texts in a row, as numbers from 1, and the words that these stand for. 0 is the end of a text, with one ahead of the first."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    words = split.flatten().dictionary_encode()
+    offsets = split.offsets.to_numpy()
+    numbers = np.insert(words.indices.to_numpy().astype(np.int64) + 1, np.r_[0, offsets[1:] - offsets[0]], 0)
+    # White space around a text leaves empty words.
+    empty = pc.index(words.dictionary, "").as_py() + 1
+    return numbers[numbers != empty] if empty else numbers, words.dictionary.cast(pa.binary())
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def flush():
         return pa.RecordBatch.from_arrays([pa.array(list(found), pa.binary()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
@@ -82,33 +95,11 @@ def _count_bigrams(units: Units):
     size = len(units)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        gathered: list[np.ndarray] = []
-
-        def flush():
-            pairs, n = np.unique(np.concatenate(gathered), return_counts=True) if gathered else (np.zeros(0, int), np.zeros(0, int))
-            gathered.clear()
-            return pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
-
-        waiting = 0
         for batch in batches:
-            for text in batch.column(0):
-                row = [END]
-                for word in tokens(text.as_py()):
-                    unit = known.get(word)
-                    if unit is None:
-                        unit = units.of(word)
-                        if len(known) < GATHERED:
-                            known[word] = unit
-                    row.append(unit)
-                row.append(END)
-                sequence = np.array(row, np.int64)
-                gathered.append(sequence[:-1] * size + sequence[1:])
-                waiting += len(row)
-                if waiting >= 20 * GATHERED:
-                    yield flush()
-                    waiting = 0
-        yield flush()
+            numbers, words = numbered_words(batch.column(0))
+            sequence = np.array([END, *map(units.of, words.to_pylist())], np.int64)[numbers]
+            pairs, n = np.unique(sequence[:-1] * size + sequence[1:], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(n, pa.int64())], ["pair", "n"])
 
     return count
 
@@ -190,33 +181,16 @@ def _count_neighbours(known: WordClasses):
     """For every word, how often each class follows it and is ahead of it: (word, slots, times)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, of, gathered, waiting = {END_WORD: 0}, [END], [], 0
-
-        def flush():
-            nonlocal numbers, of, gathered, waiting
-            keys, times = np.unique(np.concatenate(gathered), return_counts=True) if gathered else (np.zeros(0, np.int64), np.zeros(0, np.int64))
-            starts = np.searchsorted(keys, np.arange(len(numbers) + 1) * SLOTS).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(starts), pa.array(x)) for x in ((keys % SLOTS).astype(np.int16), times.astype(np.int32))]
-            result = pa.RecordBatch.from_arrays([pa.array(list(numbers), pa.binary()), *lists], ["word", "slots", "times"])
-            numbers, of, gathered, waiting = {END_WORD: 0}, [END], [], 0
-            return result
-
         for batch in batches:
-            for text in batch.column(0):
-                row = [0]
-                for word in tokens(text.as_py()):
-                    number = numbers.get(word)
-                    if number is None:
-                        number = numbers[word] = len(of)
-                        of.append(known.of(word))
-                    row.append(number)
-                row.append(0)
-                word, side = np.array(row, np.int64), np.array([of[i] for i in row])
-                gathered += [word[:-1] * SLOTS + side[1:], word[1:] * SLOTS + CLASSES + side[:-1]]
-                waiting += len(row)
-                if waiting >= 8 * GATHERED or len(of) >= GATHERED:
-                    yield flush()
-        yield flush()
+            word, words = numbered_words(batch.column(0))
+            side = np.array([END, *map(known.of, words.to_pylist())], np.int64)[word]
+            keys = np.concatenate([word[:-1] * SLOTS + side[1:], word[1:] * SLOTS + CLASSES + side[:-1]])
+            # Numbers of half the width are sorted in half the time.
+            keys, times = np.unique(keys.astype(np.int32) if (len(words) + 1) * SLOTS < 1 << 31 else keys, return_counts=True)
+            starts = np.searchsorted(keys, np.arange(len(words) + 2, dtype=np.int64) * SLOTS).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(pa.array(starts), pa.array(x)) for x in ((keys % SLOTS).astype(np.int16), times.astype(np.int32))]
+            result = pa.RecordBatch.from_arrays([pa.concat_arrays([pa.array([END_WORD]), words]), *lists], ["word", "slots", "times"])
+            yield result.filter(pa.array(np.diff(starts) > 0))
 
     return count
 
@@ -348,7 +322,7 @@ def _look_up(model: ClassModel):
 
             for doc_id, tag, text in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2), strict=True):
                 words = tokens(text.as_py())
-                at = np.fromiter((number.get(w, -1) for w in words), np.int64, len(words))
+                at = np.fromiter(map(number.get, words, repeat(-1)), np.int64, len(words))
                 is_rare = at < 0
                 places: dict[bytes, list[int]] = {}
                 for i in np.flatnonzero(is_rare).tolist():
