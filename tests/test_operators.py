@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wattline.functions.columns import parse_reading_time, round_half_even, week_end
 from wattline.operators import cleaning, consumption, cost, evaluation, features, profiling, selection
-from wattline.settings import Settings
+from wattline.settings import MEASUREMENTS, Settings
 from wattline.sources.readers import PROCESSED_SCHEMA, RAW_SCHEMA
 
 T0 = datetime(2025, 1, 1)
@@ -276,3 +276,12 @@ def test_no_candidate_models_is_an_error(spark):
     none = spark.createDataFrame([], "model string, candidate_order int, rmse double")
     with pytest.raises(Exception, match="no candidates"):
         evaluation.select_best_model(none).collect()
+
+
+def test_more_readings_are_cleaned_by_more_tasks(spark, monkeypatch):
+    """Made-up readings: a task's share stays the same as a delivery grows."""
+    monkeypatch.setattr(cleaning, "TASK_READINGS", 10)
+    times = "timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, id) AS timestamp"
+    parsed = spark.range(200).selectExpr("concat('m', id % 3) AS device_id", times, "id AS reading_id", *[f"1.0D AS {c}" for c in MEASUREMENTS])
+    cleaned = cleaning.dedupe_readings(parsed)
+    assert cleaned.rdd.getNumPartitions() == 20 and cleaned.count() == 200

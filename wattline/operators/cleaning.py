@@ -17,6 +17,8 @@ from wattline.functions.series import BUCKET, POS, bucketed, fill_linear, with_p
 from wattline.settings import DEFAULT_DEVICE_ID, DEFAULTS, MEASUREMENTS, Settings
 
 READING_COLUMNS = ["device_id", "timestamp", "reading_id", *MEASUREMENTS]
+#: Readings that a task cleans, about: more readings make more tasks, not tasks that need more memory.
+TASK_READINGS = 500_000
 
 
 def drop_bad_timestamps(parsed: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def drop_bad_timestamps(parsed: DataFrame) -> DataFrame:
 
 
 def _dedupe_bucketed(parsed: DataFrame) -> DataFrame:
-    valid = bucketed(drop_bad_timestamps(parsed), ["device_id"])
+    valid = bucketed(drop_bad_timestamps(parsed), ["device_id"], partitions=-(-parsed.count() // TASK_READINGS))
     first = F.min(F.struct("reading_id", *MEASUREMENTS)).alias("r")
     return valid.groupBy("device_id", BUCKET, "timestamp").agg(first).select(
         "device_id", BUCKET, "timestamp", "r.*"
