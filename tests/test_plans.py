@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from wattline.operators import profiling, quality
 from wattline.operators.forecast import LinearForecaster
 from wattline.plans import cleaning, consumption, features, forecasting, readings, store, validation
+from wattline.settings import MEASUREMENTS
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 MODEL = LinearForecaster(20.0, {"lag_1": 0.5, "lag_24": 0.25, "rolling_mean_3": 0.125, "is_weekend": 8.0})
@@ -50,3 +52,16 @@ def test_date_range_reaches_the_scan(spark, data_dir):
 def test_per_meter_top_k_limits_before_the_shuffle(spark, data_dir):
     plan = _plan(store.recent_readings(spark, os.path.join(data_dir, "sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("counts", [quality.device_checks, quality.validate_timestamps, lambda times: profiling.dataset_profile(times.withColumn("timestamp", times.timestamp.cast("string")))])
+def test_longer_deliveries_have_their_repeats_counted_by_more_tasks(spark, monkeypatch, counts):
+    """Made-up readings: 50 instants of one meter, each delivered twice, two without a time, and a meter without any."""
+    monkeypatch.setattr(quality, "TASK_READINGS", 10, raising=False)
+    rows = [("a", i % 50) for i in range(100)] + [("a", None), ("a", None), ("b", None)]
+    times = spark.createDataFrame(rows, "device_id string, hour int").selectExpr(
+        "device_id", "timestamp_ntz '2025-01-01 00:00:00' + make_dt_interval(0, hour) AS timestamp", "monotonically_increasing_id() AS reading_id",
+        *[f"1.0D AS {c}" for c in MEASUREMENTS])
+    got = counts(times)
+    assert {r.device_id: r.duplicate_timestamps for r in got.collect()} == {"a": 50, "b": 0}
+    assert ", 11), REPARTITION_BY_NUM" in _plan(got)

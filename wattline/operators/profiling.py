@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattline.functions.columns import parse_reading_time
+from wattline.operators.quality import with_repeats
 from wattline.settings import MEASUREMENTS
 
 
@@ -41,12 +42,15 @@ def dataset_profile(raw: DataFrame) -> DataFrame:
         F.min("_ts").alias("first_timestamp"),
         F.max("_ts").alias("last_timestamp"),
         null_cells.cast("bigint").alias("null_cells"),
-        (F.count("_ts") - F.count_distinct("_ts")).alias("duplicate_timestamps"),
         F.coalesce(F.sum("_e"), F.lit(0.0)).alias("total_energy_kwh"),
     )
     # The times are naive: a day has 24 hours whatever the session's time zone does.
     whole_days = F.timestamp_diff("DAY", F.col("first_timestamp"), F.col("last_timestamp"))
-    return agg.withColumn("energy_per_day", F.col("total_energy_kwh") / F.greatest(whole_days, F.lit(1)))
+    profile = with_repeats(raw.select("device_id", ts.alias("timestamp")), agg)
+    return profile.select(
+        "device_id", "n_rows", "first_timestamp", "last_timestamp", "null_cells", "duplicate_timestamps", "total_energy_kwh",
+        (F.col("total_energy_kwh") / F.greatest(whole_days, F.lit(1))).alias("energy_per_day"),
+    )
 
 
 def describe_readings(df: DataFrame, columns: tuple[str, ...] = MEASUREMENTS) -> DataFrame:
