@@ -1,6 +1,7 @@
 """Model fitting, persistence and the two recursive-forecast paths; isolation-forest invariants."""
 
 import os
+import threading
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wattline.operators import anomaly, evaluation, features, forecast, models
+from wattline.plans import training
 from wattline.sources.readers import read_processed
 
 
@@ -55,6 +57,18 @@ def test_saved_model_predicts_the_same_and_missing_model_raises(spark, linear, t
         models.load_forecaster(spark, str(tmp_path / "absent"))
 
 
+def test_candidates_are_fitted_side_by_side_and_of_equals_the_first_is_selected(spark, data_dir, tmp_path, monkeypatch):
+    together, fit = threading.Barrier(len(models.CANDIDATES), timeout=60), models.fit
+
+    def wait_and_fit(train, estimator):
+        together.wait()
+        return fit(train, models.linear_regression())
+
+    monkeypatch.setattr(models, "fit", wait_and_fit)
+    comparison, _, _ = training.train_models(spark, os.path.join(data_dir, "sf0.001"), str(tmp_path / "model"))
+    assert [(r.model, r.selected) for r in comparison.collect()] == [(name, i == 0) for i, name in enumerate(models.CANDIDATES)]
+
+
 def test_missing_feature_column_is_named(linear):
     model, frame = linear
     with pytest.raises(ValueError, match="lag_24"):
